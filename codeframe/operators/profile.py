@@ -113,7 +113,8 @@ class SurveyProfile:
 
     @cached_property
     def codes(self) -> DataFrame:
-        return file_codes(self.headers, self.variables)
+        """Per-file codes lookup (one row per file), cached: every plan of the profile joins it."""
+        return file_codes(self.headers, self.variables).cache()
 
     # -- cleaned records ------------------------------------------------
 

@@ -153,8 +153,10 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """Mark ``df`` for broadcast when it has at most ``limit`` rows.
 
     The count runs over a lookup table (one row per file or per variable), never
-    over records.  Larger tables are joined by shuffle instead.
+    over records; the table is cached first so the count and the join share one
+    computation.  Larger tables are joined by shuffle instead.
     """
+    df = df.cache()
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
