@@ -113,8 +113,8 @@ class SurveyProfile:
 
     @cached_property
     def codes(self) -> DataFrame:
-        """Per-file codes lookup (one row per file), cached: every plan of the profile joins it."""
-        return file_codes(self.headers, self.variables).cache()
+        """Per-file codes lookup (one row per file), joined by every plan of the profile."""
+        return file_codes(self.headers, self.variables)
 
     # -- cleaned records ------------------------------------------------
 
@@ -135,7 +135,7 @@ class SurveyProfile:
 
     @cached_property
     def stats(self) -> DataFrame:
-        """One row per (file_id, name) of the records' variables, cached (it is small).
+        """One row per (file_id, name) of the records' variables.
 
         Columns: n_rows, n_valid, min, max, mean, stdev, all_whole, approx_distinct.
         """
@@ -175,9 +175,7 @@ class SurveyProfile:
             )
             for n in self.variables.kinds
         ]
-        long = wide.select("file_id", F.col("__rows").alias("n_rows"),
-                           F.inline(F.array(*rows)))
-        return long.cache()
+        return wide.select("file_id", F.col("__rows").alias("n_rows"), F.inline(F.array(*rows)))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -240,9 +238,9 @@ class SurveyProfile:
 
     @cached_property
     def candidate_counts(self) -> DataFrame:
-        """Value counts of the variables that pass the categorical screen (cached)."""
+        """Value counts of the variables that pass the categorical screen."""
         cand = self.facts.where("maybe_categorical").select("file_id", "name")
-        return self.value_counts(only=cand).cache()
+        return self.value_counts(only=cand)
 
     @cached_property
     def categorical(self) -> DataFrame:
@@ -261,7 +259,7 @@ class SurveyProfile:
             (F.col("has_labels") | (F.col("integer_like") & F.col("maybe_categorical")
                                     & n_exact.between(1, CATEGORY_LIMIT))).alias("is_categorical"),
         )
-        return out.cache()
+        return out
 
     @cached_property
     def exact_distinct(self) -> DataFrame:

@@ -149,15 +149,15 @@ def file_codes(headers: DataFrame, variables: Variables) -> DataFrame:
     return per_file.select(*cols)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
+def broadcast_if_small(df: DataFrame, bound: DataFrame | None = None,
+                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven small, else leave it to a shuffle join.
 
-    The count runs over a lookup table (one row per file or per variable), never
-    over records; the table is cached first so the count and the join share one
-    computation.  Larger tables are joined by shuffle instead.
+    ``bound`` is a table with at least as many rows as ``df`` that is cheap to
+    count (for a per-file lookup: the file listing or the header rows); without
+    it ``df`` itself is counted.  The count never runs over case records.
     """
-    df = df.cache()
-    n = df.limit(limit + 1).count()
+    n = (bound if bound is not None else df).limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
 
@@ -180,7 +180,7 @@ def is_code(value: Column, kind: str, codes: Column, ranges: Column | None) -> C
 
 def with_file_codes(records: DataFrame, headers: DataFrame, variables: Variables) -> DataFrame:
     """Records joined to their file's declared flags, codes and ranges."""
-    codes = broadcast_if_small(file_codes(headers, variables))
+    codes = broadcast_if_small(file_codes(headers, variables), bound=headers)
     return records.join(codes, "file_id", "left")
 
 
