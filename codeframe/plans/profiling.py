@@ -199,7 +199,10 @@ INT64_LIMIT = 9.223372036854775807e18
 
 def narrow_types(spark: SparkSession, base: str) -> DataFrame:
     """Narrowest type of each variable from its values after codes (whole doubles -> bigint)."""
-    p = survey_profile(spark, base)
+    return _narrow(survey_profile(spark, base))
+
+
+def _narrow(p: SurveyProfile) -> DataFrame:
     f = p.facts
     src = p.variables.type_column(F.col("name"))
     has_codes = F.coalesce(F.size("missing_codes") > 0, F.lit(False))
@@ -315,3 +318,29 @@ def dataset_shape(spark: SparkSession, base: str) -> DataFrame:
     return cols.join(rows, "file_id", "left").select(
         "file_id", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.col("n_columns").cast("bigint"))
+
+
+# Files with more rows than this get an advisory type report from a sample.
+SAMPLE_ABOVE_ROWS = 20_000
+SAMPLE_ROWS = 5_000
+SAMPLE_SEED = 20240101
+
+
+def sampled_type_report(spark: SparkSession, base: str) -> DataFrame:
+    """Advisory narrowest type per variable, from a random sample of about 5,000 rows
+    of each file with over 20,000 rows (all rows of smaller files).
+
+    The sample is a per-row Bernoulli draw at each file's own rate, so no file is
+    gathered into one task; the report is advisory only and never drives a cast.
+    """
+    lake = Lake(spark, base)
+    records = lake.survey_records
+    sizes = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    rate = F.when(F.col("n_rows") > SAMPLE_ABOVE_ROWS, F.lit(float(SAMPLE_ROWS)) / F.col("n_rows")).otherwise(1.0)
+    sample = (records.join(sizes, "file_id").where(F.rand(SAMPLE_SEED) < rate).drop("n_rows"))
+    p = SurveyProfile(sample, lake.var_headers)
+    types = _narrow(p)
+    return types.join(sizes, "file_id", "left").select(
+        "file_id", "name", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        (F.coalesce(F.col("n_rows"), F.lit(0)) > SAMPLE_ABOVE_ROWS).alias("sampled"),
+        "source_type", "target_type")

@@ -79,13 +79,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Lake:
-    """The lake's tables under one base folder, read lazily by attribute."""
+    """The lake's tables under one base folder, read lazily by attribute.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``overrides`` replaces tables by DataFrames (for instance one micro-batch
+    of requests, or the requests still pending in a queue).
+    """
+
+    def __init__(self, spark: SparkSession, base: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in ("spark", "base", "overrides"):
+            raise AttributeError(name)
+        if name in self.overrides:
+            return self.overrides[name]
         if name in SCHEMAS:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+    def with_table(self, name: str, df: DataFrame) -> "Lake":
+        return Lake(self.spark, self.base, {**self.overrides, name: df})
