@@ -28,7 +28,7 @@ from codeframe.functions.text import DECIMAL_PATTERN, TAG_PATTERN, whole_number_
 from codeframe.operators.variables import (
     BOOLEAN, BROADCAST_ROW_LIMIT, DATE, DOUBLE, INTEGER, NUMERIC_KINDS, TEXT, TIMESTAMP,
     Variables,
-    clean_column, file_codes, q,
+    FileCodes, clean_column, q,
 )
 
 # Most distinct values an unlabelled integer variable may have to be categorical.
@@ -112,9 +112,13 @@ class SurveyProfile:
         return F.broadcast(df) if self.small_headers else df
 
     @cached_property
-    def codes(self) -> DataFrame:
+    def codes(self) -> FileCodes:
         """Per-file codes lookup (one row per file), joined by every plan of the profile."""
-        return file_codes(self.headers, self.variables)
+        return FileCodes(self.headers, self.variables)
+
+    def joined(self) -> DataFrame:
+        """Records joined to their file's row of the codes lookup."""
+        return self.records.join(self.lookup(self.codes.table), "file_id", "left")
 
     # -- cleaned records ------------------------------------------------
 
@@ -122,10 +126,10 @@ class SurveyProfile:
         """Cleaned records: ``file_id``, ``keep`` columns as they are, ``extra``
         expressions over the records joined to their file's codes, then every
         variable cleaned."""
-        joined = self.records.join(self.lookup(self.codes), "file_id", "left")
+        joined = self.joined()
         cols = [F.col("file_id")] + [q(k) for k in keep] + list(extra or [])
         for n, k in self.variables.kinds.items():
-            c = clean_column(n, k, self.apply_codes)
+            c = clean_column(self.codes, n, k, self.apply_codes)
             if self.tags_missing and k == TEXT:
                 c = F.when(~F.coalesce(c.rlike(TAG_PATTERN), F.lit(False)), c).alias(n)
             cols.append(c)
@@ -135,7 +139,8 @@ class SurveyProfile:
 
     @cached_property
     def stats(self) -> DataFrame:
-        """One row per (file_id, name) of the records' variables.
+        """One row per (file_id, name) of the records' variables, cached: it is small (one
+        row per file and variable) and every profile plan reads it several times.
 
         Columns: n_rows, n_valid, min, max, mean, stdev, all_whole, approx_distinct.
         """
@@ -175,7 +180,7 @@ class SurveyProfile:
             )
             for n in self.variables.kinds
         ]
-        return wide.select("file_id", F.col("__rows").alias("n_rows"), F.inline(F.array(*rows)))
+        return wide.select("file_id", F.col("__rows").alias("n_rows"), F.inline(F.array(*rows))).cache()
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -238,13 +243,15 @@ class SurveyProfile:
 
     @cached_property
     def candidate_counts(self) -> DataFrame:
-        """Value counts of the variables that pass the categorical screen."""
+        """Value counts of the variables that pass the categorical screen, cached: their
+        size is bounded by the screen except for labelled variables."""
         cand = self.facts.where("maybe_categorical").select("file_id", "name")
-        return self.value_counts(only=cand)
+        return self.value_counts(only=cand).cache()
 
     @cached_property
     def categorical(self) -> DataFrame:
-        """Per declared variable: exact category decision over screened candidates.
+        """Per declared variable: exact category decision over screened candidates (cached,
+        one row per variable).
 
         Columns: file_id, name, has_labels, integer_like, n_distinct (exact for
         candidates, the approximate count otherwise), is_categorical.
@@ -259,7 +266,7 @@ class SurveyProfile:
             (F.col("has_labels") | (F.col("integer_like") & F.col("maybe_categorical")
                                     & n_exact.between(1, CATEGORY_LIMIT))).alias("is_categorical"),
         )
-        return out
+        return out.cache()
 
     @cached_property
     def exact_distinct(self) -> DataFrame:

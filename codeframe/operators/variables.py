@@ -116,37 +116,75 @@ def numeric_codes(codes: Column) -> Column:
     )
 
 
-def declared_flags(headers: DataFrame, variables: Variables) -> DataFrame:
-    """One row per file: which variables its header declares (``<name>__declared``)."""
-    aggs = [F.max(F.when(F.col("name") == n, F.lit(True))).alias(f"{n}__declared")
-            for n in variables.kinds]
-    return headers.groupBy("file_id").agg(*aggs)
+class FileCodes:
+    """Per-file lookup of declared variables, missing codes and ranges (one row per file).
 
-
-def file_codes(headers: DataFrame, variables: Variables) -> DataFrame:
-    """One row per file with its declared flags, missing codes and ranges per variable.
-
-    The header rows of a file are gathered into one map (variable name to its
-    codes) by a single aggregate, then split into ``<name>__declared``,
-    ``<name>__codes`` and ``<name>__ranges`` columns.
+    Which variables a file declares is packed into bit masks (``__mask0``,
+    ``__mask1`` ... with 62 variables each), and code lists are carried only for
+    variables that declare codes or ranges in some header, so a record joined
+    to its file's row carries a few small arrays rather than one per variable.
     """
-    entry = F.struct(
-        F.col("missing_codes").alias("codes"),
-        numeric_codes(F.col("missing_codes")).alias("num_codes"),
-        F.col("missing_ranges").alias("ranges"),
-    )
-    per_file = headers.groupBy("file_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("name"), entry))).alias("__vars"))
-    cols = [F.col("file_id")]
-    for n, kind in variables.kinds.items():
-        v = F.col("__vars").getItem(n)
-        cols.append(F.when(v.isNotNull(), F.lit(True)).alias(f"{n}__declared"))
-        if kind in NUMERIC_KINDS:
-            cols.append(v.getField("num_codes").alias(f"{n}__codes"))
-            cols.append(v.getField("ranges").alias(f"{n}__ranges"))
-        elif kind == TEXT:
-            cols.append(v.getField("codes").alias(f"{n}__codes"))
-    return per_file.select(*cols)
+
+    BITS = 62
+
+    def __init__(self, headers: DataFrame, variables: Variables):
+        self.variables = variables
+        self.index = {n: i for i, n in enumerate(variables.kinds)}
+        probe = headers.where(F.col("name").isin(*variables.kinds)).groupBy("name").agg(
+            F.max(F.coalesce(F.size("missing_codes") > 0, F.lit(False))).alias("c"),
+            F.max(F.coalesce(F.size("missing_ranges") > 0, F.lit(False))).alias("r"),
+        ).collect()
+        self.coded = {r["name"] for r in probe if r["c"] and variables.kinds[r["name"]] in (INTEGER, DOUBLE, TEXT)}
+        self.ranged = {r["name"] for r in probe if r["r"] and variables.kinds[r["name"]] in NUMERIC_KINDS}
+        self.table = self._table(headers)
+
+    def _table(self, headers: DataFrame) -> DataFrame:
+        h = headers.where(F.col("name").isin(*self.variables.kinds))
+        n_masks = max(1, (len(self.index) + self.BITS - 1) // self.BITS)
+        aggs = []
+        for m in range(n_masks):
+            bit = None
+            for n, i in self.index.items():
+                if i // self.BITS != m:
+                    continue
+                v = F.lit(1 << (i % self.BITS)).cast("bigint")
+                bit = F.when(F.col("name") == n, v) if bit is None else bit.when(F.col("name") == n, v)
+            bit = bit.otherwise(F.lit(0).cast("bigint")) if bit is not None else F.lit(0).cast("bigint")
+            aggs.append(F.bit_or(bit).alias(f"__mask{m}"))
+        wanted = sorted(self.coded | self.ranged)
+        if wanted:
+            entry = F.struct(F.col("missing_codes").alias("codes"),
+                             numeric_codes(F.col("missing_codes")).alias("num_codes"),
+                             F.col("missing_ranges").alias("ranges"))
+            keep = F.col("name").isin(*wanted)
+            aggs.append(F.map_from_entries(F.collect_list(F.when(keep, F.struct(F.col("name"), entry))))
+                        .alias("__codes"))
+        per_file = h.groupBy("file_id").agg(*aggs)
+        cols = [F.col("file_id")] + [F.col(f"__mask{m}") for m in range(n_masks)]
+        for n in wanted:
+            v = F.col("__codes").getItem(n)
+            kind = self.variables.kinds[n]
+            if n in self.coded:
+                cols.append(v.getField("num_codes" if kind in NUMERIC_KINDS else "codes").alias(f"{n}__codes"))
+            if n in self.ranged:
+                cols.append(v.getField("ranges").alias(f"{n}__ranges"))
+        return per_file.select(*cols)
+
+    def declared(self, name: str) -> Column:
+        i = self.index[name]
+        mask = F.col(f"__mask{i // self.BITS}")
+        return F.shiftright(mask, i % self.BITS).bitwiseAND(1) == 1
+
+    def codes(self, name: str) -> Column:
+        if name in self.coded:
+            return F.col(f"`{name}__codes`")
+        elem = "double" if self.variables.kinds[name] in NUMERIC_KINDS else "string"
+        return F.lit(None).cast(f"array<{elem}>")
+
+    def ranges(self, name: str) -> Column | None:
+        if name in self.ranged:
+            return F.col(f"`{name}__ranges`")
+        return None
 
 
 def broadcast_if_small(df: DataFrame, bound: DataFrame | None = None,
@@ -169,47 +207,20 @@ def is_code(value: Column, kind: str, codes: Column, ranges: Column | None) -> C
     """True when ``value`` equals a declared code (or lies in a missing range)."""
     if kind in NUMERIC_KINDS:
         x = value.cast("double")
-        hit = F.array_contains(codes, x)
+        hit = F.coalesce(F.array_contains(codes, x), F.lit(False))
         if ranges is not None:
-            hit = hit | F.exists(ranges, lambda r: (x >= r["lo"]) & (x <= r["hi"]))
-        return F.coalesce(hit, F.lit(False))
+            hit = hit | F.coalesce(F.exists(ranges, lambda r: (x >= r["lo"]) & (x <= r["hi"])), F.lit(False))
+        return hit
     if kind == TEXT:
         return F.coalesce(F.array_contains(codes, value), F.lit(False))
     return F.lit(False)
 
 
-def with_file_codes(records: DataFrame, headers: DataFrame, variables: Variables) -> DataFrame:
-    """Records joined to their file's declared flags, codes and ranges."""
-    codes = broadcast_if_small(file_codes(headers, variables), bound=headers)
-    return records.join(codes, "file_id", "left")
-
-
-def clean_column(name: str, kind: str, apply_codes: bool = True) -> Column:
-    """The cleaned value of one variable over a frame from :func:`with_file_codes`."""
+def clean_column(fc: FileCodes, name: str, kind: str, apply_codes: bool = True) -> Column:
+    """The cleaned value of one variable over records joined to ``fc.table``."""
     c = q(name)
-    declared = F.col(f"`{name}__declared`")
     if kind == DOUBLE:
         c = non_finite_to_null(c)
-    if apply_codes and kind in (INTEGER, DOUBLE, TEXT):
-        ranges = F.col(f"`{name}__ranges`") if kind in NUMERIC_KINDS else None
-        c = F.when(is_code(c, kind, F.col(f"`{name}__codes`"), ranges), F.lit(None)).otherwise(c)
-    return F.when(declared, c).alias(name)
-
-
-def clean_records(records: DataFrame, headers: DataFrame, variables: Variables | None = None,
-                  apply_codes: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Records of declared variables with NaN, infinities and (optionally) codes nulled.
-
-    Keeps ``file_id`` plus the columns of ``variables``; ``keep`` names further
-    record columns to pass through unchanged (such as ``received_ts``).
-    """
-    variables = variables or Variables.of(records)
-    joined = with_file_codes(records, headers, variables)
-    cols = [F.col("file_id")] + [q(k) for k in keep]
-    cols += [clean_column(n, k, apply_codes) for n, k in variables.kinds.items()]
-    return joined.select(*cols)
-
-
-def headers_once(headers: DataFrame) -> DataFrame:
-    """Header rows with repeated copies of one (file, position) collapsed."""
-    return headers.dropDuplicates(["file_id", "position"])
+    if apply_codes and name in (fc.coded | fc.ranged):
+        c = F.when(is_code(c, kind, fc.codes(name), fc.ranges(name)), F.lit(None)).otherwise(c)
+    return F.when(fc.declared(name), c).alias(name)

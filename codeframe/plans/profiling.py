@@ -241,14 +241,14 @@ def label_categories(spark: SparkSession, base: str) -> DataFrame:
 def flag_missing_categories(spark: SparkSession, base: str) -> DataFrame:
     """Categories with codes kept in the data, flagged when they are declared missing codes."""
     p = survey_profile(spark, base, apply_codes=False)
-    cats = p.categories().join(p.lookup(p.codes), "file_id", "left")
+    fc = p.codes
+    cats = p.categories().join(p.lookup(fc.table), "file_id", "left")
     flags = None
     for n, k in p.variables.kinds.items():
         if k not in (INTEGER, DOUBLE, TEXT):
             continue
         value = F.coalesce(F.col("lng").cast("double"), F.col("num")) if k != TEXT else F.col("txt")
-        ranges = F.col(f"`{n}__ranges`") if k != TEXT else None
-        hit = is_code(value, k, F.col(f"`{n}__codes`"), ranges)
+        hit = is_code(value, k, fc.codes(n), fc.ranges(n))
         flags = F.when(F.col("name") == n, hit) if flags is None else flags.when(F.col("name") == n, hit)
     flag = F.coalesce(flags.otherwise(False), F.lit(False)) if flags is not None else F.lit(False)
     return cats.select("file_id", "name", "value", "freq", flag.alias("is_missing"))
@@ -295,12 +295,13 @@ def check_residual_tags(spark: SparkSession, base: str) -> DataFrame:
     headers = lake.var_headers
     p = SurveyProfile(lake.survey_records, headers, apply_codes=False)
     text_vars = p.variables.named(TEXT)
-    joined = lake.survey_records.join(p.lookup(p.codes), "file_id", "left")
+    fc = p.codes
+    joined = p.joined()
     aggs = []
     for n in text_vars:
-        letter_codes = F.filter(F.col(f"`{n}__codes`"), lambda x: x.rlike(LETTERS_PATTERN))
+        letter_codes = F.filter(fc.codes(n), lambda x: x.rlike(LETTERS_PATTERN))
         left = q(n).rlike(LETTER_PATTERN) & ~F.coalesce(F.array_contains(letter_codes, q(n)), F.lit(False))
-        aggs.append(F.count_if(F.col(f"`{n}__declared`") & left).alias(n))
+        aggs.append(F.count_if(fc.declared(n) & left).alias(n))
     wide = joined.groupBy("file_id").agg(*aggs)
     long = wide.select("file_id", F.inline(F.array(*[
         F.struct(F.lit(n).alias("name"), F.col(f"`{n}`").alias("n_residual")) for n in text_vars])))

@@ -31,22 +31,22 @@ def _profile(spark: SparkSession, base: str) -> SurveyProfile:
 
 
 def _joined(p: SurveyProfile) -> DataFrame:
-    return p.records.join(p.lookup(p.codes), "file_id", "left")
+    return p.joined()
 
 
-def _declared(name: str, c: Column) -> Column:
-    return F.when(F.col(f"`{name}__declared`"), c).alias(name)
+def _declared(p: SurveyProfile, name: str, c: Column) -> Column:
+    return F.when(p.codes.declared(name), c).alias(name)
 
 
 def apply_missing_codes(p: SurveyProfile, names: tuple[str, ...]) -> list[Column]:
     """Columns with their file's declared codes (and numeric ranges) nulled; all else unchanged."""
     out = []
+    fc = p.codes
     for n in names:
         k = p.variables.kinds[n]
-        ranges = F.col(f"`{n}__ranges`") if k in (INTEGER, DOUBLE) else None
-        codes = F.col(f"`{n}__codes`") if k in (INTEGER, DOUBLE, TEXT) else None
-        c = q(n) if codes is None else F.when(is_code(q(n), k, codes, ranges), None).otherwise(q(n))
-        out.append(_declared(n, c))
+        coded = k in (INTEGER, DOUBLE, TEXT) and n in (fc.coded | fc.ranged)
+        c = F.when(is_code(q(n), k, fc.codes(n), fc.ranges(n)), None).otherwise(q(n)) if coded else q(n)
+        out.append(_declared(p, n, c))
     return out
 
 
@@ -59,14 +59,14 @@ def apply_missings(spark: SparkSession, base: str) -> DataFrame:
 def null_non_finite(spark: SparkSession, base: str) -> DataFrame:
     """Records with NaN and infinities of the floating columns replaced by null."""
     p = _profile(spark, base)
-    cols = [_declared(n, non_finite_to_null(q(n))) for n in NON_FINITE_COLUMNS]
+    cols = [_declared(p, n, non_finite_to_null(q(n))) for n in NON_FINITE_COLUMNS]
     return _joined(p).select("file_id", "case_id", *cols)
 
 
 def render_mixed(spark: SparkSession, base: str) -> DataFrame:
     """Tagged text variables rendered for CSV output: integer-looking text as plain integers."""
     p = _profile(spark, base)
-    cols = [_declared(n, render_integer_like(q(n))) for n in MIXED_COLUMNS]
+    cols = [_declared(p, n, render_integer_like(q(n))) for n in MIXED_COLUMNS]
     return _joined(p).select("file_id", "case_id", *cols)
 
 
@@ -76,9 +76,9 @@ def split_mixed(spark: SparkSession, base: str) -> DataFrame:
     cols = []
     for n in MIXED_COLUMNS:
         num = decimal_value(q(n))
-        codes = F.col(f"`{n}__codes`")
+        codes = p.codes.codes(n)
         tag = F.when(num.isNull() & F.coalesce(F.array_contains(codes, q(n)), F.lit(False)), q(n))
-        cols += [_declared(n, num).alias(f"{n}_num"), _declared(n, tag).alias(f"{n}_tag")]
+        cols += [_declared(p, n, num).alias(f"{n}_num"), _declared(p, n, tag).alias(f"{n}_tag")]
     return _joined(p).select("file_id", "case_id", *cols)
 
 
@@ -97,7 +97,7 @@ def null_tagged_missings(spark: SparkSession, base: str) -> DataFrame:
     p = _profile(spark, base)
     cols = []
     for n in MIXED_COLUMNS:
-        hit = F.coalesce(F.array_contains(letter_codes(F.col(f"`{n}__codes`")), q(n)), F.lit(False))
-        cols.append(_declared(n, F.when(~hit, q(n))))
+        hit = F.coalesce(F.array_contains(letter_codes(p.codes.codes(n)), q(n)), F.lit(False))
+        cols.append(_declared(p, n, F.when(~hit, q(n))))
     return _joined(p).select("file_id", "case_id", *cols,
-                             kept_codes(F.col("`income__codes`")).alias("kept_codes"))
+                             kept_codes(p.codes.codes("income")).alias("kept_codes"))
