@@ -90,15 +90,18 @@ class SurveyProfile:
 
     ``apply_codes`` nulls declared missing codes first; ``tags_missing`` also
     treats one-letter lower-case text values as missing (used when codes are
-    not applied).
+    not applied); ``text_parse`` adds, for text variables, how many values read
+    as decimal numbers and whether those are whole (for type promotion).
     """
 
     def __init__(self, records: DataFrame, headers: DataFrame, apply_codes: bool = True,
-                 tags_missing: bool = False, variables: Variables | None = None):
+                 tags_missing: bool = False, variables: Variables | None = None,
+                 text_parse: bool = False):
         self.records = records
         self.headers = headers
         self.apply_codes = apply_codes
         self.tags_missing = tags_missing
+        self.text_parse = text_parse
         self.variables = variables or Variables.of(records, exclude=("received_ts",))
 
     # -- lookups --------------------------------------------------------
@@ -155,12 +158,14 @@ class SurveyProfile:
                          F.avg(d).alias(f"{n}__mean"), F.stddev_samp(d).alias(f"{n}__sd")]
                 whole = F.lit(True) if k == INTEGER else F.bool_and(d == F.rint(d))
                 aggs.append(whole.alias(f"{n}__whole"))
-            if k == TEXT:
+            if self.text_parse and k == TEXT:
                 parses = F.trim(c).rlike(DECIMAL_PATTERN)
                 aggs.append(F.count_if(parses).alias(f"{n}__parse"))
                 pv = F.when(parses, F.trim(c).try_cast("double"))
                 aggs.append(F.bool_and(F.when(parses, pv == F.rint(pv))).alias(f"{n}__pwhole"))
-            if k in COUNTABLE_KINDS:
+            if k in NUMERIC_KINDS:
+                # Only integer-valued variables are screened: text, boolean and
+                # date variables are categorical only when labelled.
                 aggs.append(F.approx_count_distinct(c, SCREEN_RSD).alias(f"{n}__approx"))
         wide = clean.groupBy("file_id").agg(*aggs)
 

@@ -199,7 +199,7 @@ INT64_LIMIT = 9.223372036854775807e18
 
 def narrow_types(spark: SparkSession, base: str) -> DataFrame:
     """Narrowest type of each variable from its values after codes (whole doubles -> bigint)."""
-    return _narrow(survey_profile(spark, base))
+    return _narrow(survey_profile(spark, base, text_parse=True))
 
 
 def _narrow(p: SurveyProfile) -> DataFrame:
@@ -221,7 +221,7 @@ def _narrow(p: SurveyProfile) -> DataFrame:
 
 def promote_numeric(spark: SparkSession, base: str) -> DataFrame:
     """Whether a text variable with missing codes becomes numeric: all remaining values parse."""
-    p = survey_profile(spark, base)
+    p = survey_profile(spark, base, text_parse=True)
     f = p.facts.where((F.col("kind") == TEXT) & (F.size("missing_codes") > 0))
     n_parse = F.coalesce(F.col("n_parse"), F.lit(0)).cast("bigint")
     promoted = (F.col("n_valid") > 0) & (n_parse == F.col("n_valid"))
@@ -339,7 +339,7 @@ def sampled_type_report(spark: SparkSession, base: str) -> DataFrame:
     sizes = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
     rate = F.when(F.col("n_rows") > SAMPLE_ABOVE_ROWS, F.lit(float(SAMPLE_ROWS)) / F.col("n_rows")).otherwise(1.0)
     sample = (records.join(sizes, "file_id").where(F.rand(SAMPLE_SEED) < rate).drop("n_rows"))
-    p = SurveyProfile(sample, lake.var_headers)
+    p = SurveyProfile(sample, lake.var_headers, text_parse=True)
     types = _narrow(p)
     return types.join(sizes, "file_id", "left").select(
         "file_id", "name", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
