@@ -142,8 +142,9 @@ class SurveyProfile:
 
     @cached_property
     def stats(self) -> DataFrame:
-        """One row per (file_id, name) of the records' variables, cached: it is small (one
-        row per file and variable) and every profile plan reads it several times.
+        """One row per (file_id, name) of the records' variables, checkpointed: it is small
+        (one row per file and variable), every profile plan reads it several times, and
+        cutting its lineage keeps the plans built on it small.
 
         Columns: n_rows, n_valid, min, max, mean, stdev, all_whole, approx_distinct.
         """
@@ -169,23 +170,25 @@ class SurveyProfile:
                 aggs.append(F.approx_count_distinct(c, SCREEN_RSD).alias(f"{n}__approx"))
         wide = clean.groupBy("file_id").agg(*aggs)
 
-        def slot(n: str, suffix: str, cast: str) -> Column:
+        present = set(wide.columns)
+        fields = (("n", "BIGINT", "n_valid"), ("min", "DOUBLE", "min"), ("max", "DOUBLE", "max"),
+                  ("mean", "DOUBLE", "mean"), ("sd", "DOUBLE", "stdev"), ("whole", "BOOLEAN", "all_whole"),
+                  ("approx", "BIGINT", "approx_distinct"), ("parse", "BIGINT", "n_parse"),
+                  ("pwhole", "BOOLEAN", "parse_whole"))
+
+        def value(n: str, suffix: str, cast: str) -> str:
             col = f"{n}__{suffix}"
-            return (F.col(f"`{col}`") if col in wide.columns else F.lit(None)).cast(cast)
-
-        rows = [
-            F.struct(
-                F.lit(n).alias("name"), slot(n, "n", "bigint").alias("n_valid"),
-                slot(n, "min", "double").alias("min"), slot(n, "max", "double").alias("max"),
-                slot(n, "mean", "double").alias("mean"), slot(n, "sd", "double").alias("stdev"),
-                slot(n, "whole", "boolean").alias("all_whole"),
-                slot(n, "approx", "bigint").alias("approx_distinct"),
-                slot(n, "parse", "bigint").alias("n_parse"),
-                slot(n, "pwhole", "boolean").alias("parse_whole"),
-            )
-            for n in self.variables.kinds
-        ]
-        return wide.select("file_id", F.col("__rows").alias("n_rows"), F.inline(F.array(*rows))).cache()
+            return f"CAST(`{col}` AS {cast})" if col in present else f"CAST(NULL AS {cast})"
+
+        def row(n: str) -> str:
+            name = n.replace("'", "\\'")
+            parts = ", ".join(f"'{alias}', {value(n, suffix, cast)}" for suffix, cast, alias in fields)
+            return f"named_struct('name', '{name}', {parts})"
+
+        # The reshape is written as one SQL expression: one call instead of one
+        # per field, which keeps plan construction cheap for wide tables.
+        rows = ", ".join(row(n) for n in self.variables.kinds)
+        return wide.selectExpr("file_id", "`__rows` AS n_rows", f"inline(array({rows}))").checkpoint()
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -248,15 +251,15 @@ class SurveyProfile:
 
     @cached_property
     def candidate_counts(self) -> DataFrame:
-        """Value counts of the variables that pass the categorical screen, cached: their
-        size is bounded by the screen except for labelled variables."""
+        """Value counts of the variables that pass the categorical screen, checkpointed:
+        their size is bounded by the screen except for labelled variables."""
         cand = self.facts.where("maybe_categorical").select("file_id", "name")
-        return self.value_counts(only=cand).cache()
+        return self.value_counts(only=cand).checkpoint()
 
     @cached_property
     def categorical(self) -> DataFrame:
-        """Per declared variable: exact category decision over screened candidates (cached,
-        one row per variable).
+        """Per declared variable: exact category decision over screened candidates
+        (checkpointed, one row per variable).
 
         Columns: file_id, name, has_labels, integer_like, n_distinct (exact for
         candidates, the approximate count otherwise), is_categorical.
@@ -271,7 +274,7 @@ class SurveyProfile:
             (F.col("has_labels") | (F.col("integer_like") & F.col("maybe_categorical")
                                     & n_exact.between(1, CATEGORY_LIMIT))).alias("is_categorical"),
         )
-        return out.cache()
+        return out.checkpoint()
 
     @cached_property
     def exact_distinct(self) -> DataFrame:

@@ -73,9 +73,27 @@ def table_path(base: str, name: str) -> str:
     return posixpath.join(base, f"{name}.parquet")
 
 
+# Tables whose rows carry the per-row work of most jobs.
+LARGE_TABLES = ("survey_records", "csv_uploads", "geo_features", "raster_rows")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster can run.
+
+    A table stored as a few large row groups would otherwise run its per-row
+    work in a few tasks; on a lake of many files the scan already has more
+    splits than cores and is left as it is, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one lake table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return spread(df) if name in LARGE_TABLES else df
 
 
 class Lake:
