@@ -313,3 +313,61 @@ SELECT g.file_id, g.layer, g.file_type, f.path FROM (
   SELECT DISTINCT file_id, layer, 'vector' AS file_type FROM geo_features
   UNION ALL SELECT DISTINCT raster_id, band::VARCHAR, 'raster' FROM raster_bands
 ) g LEFT JOIN (SELECT DISTINCT ON (file_id) file_id, path FROM lake_files) f USING (file_id)"""
+
+_MOMENTS = """,
+mo AS (
+  SELECT file_id, name, weight, count(*) FILTER (WHERE x IS NOT NULL AND w IS NOT NULL) AS n_used,
+         sum(w) FILTER (WHERE x IS NOT NULL AND w IS NOT NULL) AS tw,
+         sum(w * x) FILTER (WHERE x IS NOT NULL AND w IS NOT NULL) AS wx
+  FROM xw GROUP BY ALL
+),
+mm AS (SELECT *, CASE WHEN n_used > 0 AND tw <> 0 THEN wx / tw END AS wgt_mean FROM mo),
+sq AS (
+  SELECT xw.file_id, xw.name, xw.weight,
+         sum(w * (x - wgt_mean) * (x - wgt_mean)) FILTER (WHERE x IS NOT NULL AND w IS NOT NULL) AS ss
+  FROM xw JOIN mm USING (file_id, name, weight) GROUP BY ALL
+),
+wm AS (
+  SELECT p.file_id, p.name, p.weight, mm.wgt_mean,
+         CASE WHEN mm.n_used > 0 AND mm.tw > 1 AND sq.ss / (mm.tw - 1) >= 0 THEN sqrt(sq.ss / (mm.tw - 1)) END
+           AS wgt_stdev
+  FROM pairs p LEFT JOIN mm USING (file_id, name, weight) LEFT JOIN sq USING (file_id, name, weight)
+)"""
+
+
+def _facts_sql() -> str:
+    from codeframe.plans.profiling_sql import values_cte
+
+    body = values_cte()
+    return body[len("WITH "):]
+
+
+ATTACH_WEIGHTED_STATS_SQL = _PAIRS + _MOMENTS + ",\n" + _facts_sql() + """
+SELECT f.file_id, f.name, p.weight, f.mean, f.sd AS stdev, wm.wgt_mean, wm.wgt_stdev
+FROM facts f LEFT JOIN pairs p ON p.file_id = f.file_id AND p.name = f.name
+LEFT JOIN wm ON wm.file_id = f.file_id AND wm.name = f.name AND wm.weight = p.weight
+WHERE f.kind IN ('integer', 'double')"""
+
+DATA_DICTIONARY_WEIGHTED_SQL = _PAIRS + _MOMENTS + ",\n" + _facts_sql() + """
+SELECT f.file_id, f.name, p.weight, f.n_valid::BIGINT AS n_valid, f.n_invalid::BIGINT AS n_invalid,
+       CASE WHEN f.kind IN ('integer', 'double') THEN f.mn END AS min,
+       CASE WHEN f.kind IN ('integer', 'double') THEN f.mx END AS max,
+       CASE WHEN f.kind IN ('integer', 'double') THEN f.mean END AS mean,
+       CASE WHEN f.kind IN ('integer', 'double') THEN f.sd END AS stdev,
+       wm.wgt_mean, wm.wgt_stdev
+FROM facts f LEFT JOIN pairs p ON p.file_id = f.file_id AND p.name = f.name
+LEFT JOIN wm ON wm.file_id = f.file_id AND wm.name = f.name AND wm.weight = p.weight"""
+
+ATTACH_WEIGHTED_FREQ_SQL = _PAIRS + """,
+wf AS (
+  SELECT file_id, name, weight, x, coalesce(sum(w::DECIMAL(38,12)), 0) AS s
+  FROM xw WHERE x IS NOT NULL GROUP BY ALL
+),
+""" + _facts_sql() + """
+SELECT c.file_id, c.name, c.value, p.weight, c.freq::BIGINT AS freq,
+       CASE WHEN p.weight IS NOT NULL THEN coalesce(wf.s, 0)::DOUBLE END AS wgt_sum,
+       CASE WHEN p.weight IS NOT NULL THEN trunc(coalesce(wf.s, 0))::BIGINT END AS wgt_freq
+FROM counts c JOIN cats k ON k.file_id = c.file_id AND k.name = c.name AND k.is_categorical
+LEFT JOIN pairs p ON p.file_id = c.file_id AND p.name = c.name
+LEFT JOIN wf ON wf.file_id = c.file_id AND wf.name = c.name AND wf.weight = p.weight
+           AND wf.x = coalesce(c.lng::DOUBLE, c.num)"""

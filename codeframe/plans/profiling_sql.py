@@ -243,3 +243,63 @@ SELECT f.file_id, f.name, coalesce(p.n_nonnull, 0)::BIGINT AS n_nonnull, coalesc
        coalesce(p.n_nonnull, 0) > 0 AND p.n_parse = p.n_nonnull AND coalesce(p.whole, true) AS integer
 FROM facts f LEFT JOIN p ON p.file_id = f.file_id AND p.name = f.name
 WHERE f.kind = 'text' AND coalesce(len(f.missing_codes), 0) > 0"""
+
+CHECK_RESIDUAL_TAGS_SQL = values_cte(apply_codes=False) + """
+SELECT f.file_id, f.name, coalesce(c.n, 0)::BIGINT AS n_residual, coalesce(c.n, 0) = 0 AS ok
+FROM facts f LEFT JOIN (
+  SELECT r.file_id, r.name, count(*) AS n
+  FROM raw r JOIN var_headers h ON h.file_id = r.file_id AND h.name = r.name
+  WHERE regexp_full_match(r.txt, '[a-zA-Z]')
+    AND NOT coalesce(list_contains(list_filter(h.missing_codes, lambda c: regexp_full_match(c, '[a-zA-Z]+')), r.txt), false)
+  GROUP BY r.file_id, r.name
+) c ON c.file_id = f.file_id AND c.name = f.name
+WHERE f.kind = 'text'"""
+
+VALUE_LABEL_TABLE_SQL = values_cte(apply_codes=False) + """,
+entries AS (
+  SELECT file_id, name, generate_subscripts(value_labels, 1)::INTEGER AS ord, unnest(value_labels) AS e
+  FROM var_headers WHERE len(value_labels) > 0
+)
+SELECT e.file_id, e.name, e.ord, e.e.code AS code, e.e.label AS label,
+       EXISTS (SELECT 1 FROM counts c WHERE c.file_id = e.file_id AND c.name = e.name AND (
+         (c.kind IN ('integer', 'double', 'boolean')
+          AND CASE WHEN regexp_full_match(trim(e.e.code), '[+-]?[0-9]+(\\.[0-9]+)?')
+                   THEN TRY_CAST(trim(e.e.code) AS DOUBLE) END = coalesce(c.lng::DOUBLE, c.num))
+         OR (c.kind = 'text' AND c.txt = e.e.code))) AS observed
+FROM entries e"""
+
+FLAG_MISSING_CATEGORIES_SQL = values_cte(apply_codes=False) + """
+SELECT c.file_id, c.name, c.value, c.freq::BIGINT AS freq,
+       CASE WHEN c.kind IN ('integer', 'double') THEN
+              coalesce(list_contains(list_transform(list_filter(k.missing_codes,
+                  lambda x: regexp_full_match(trim(x), '""" + _NUMBER_RE + """')),
+                  lambda x: TRY_CAST(trim(x) AS DOUBLE)), coalesce(c.lng::DOUBLE, c.num)), false)
+              OR coalesce(len(list_filter(k.missing_ranges,
+                  lambda g: coalesce(c.lng::DOUBLE, c.num) BETWEEN g.lo AND g.hi)) > 0, false)
+            WHEN c.kind = 'text' THEN coalesce(list_contains(k.missing_codes, c.txt), false)
+            ELSE false END AS is_missing
+FROM counts c JOIN cats k ON k.file_id = c.file_id AND k.name = c.name WHERE k.is_categorical"""
+
+NARROW_TYPES_SQL = values_cte() + """,
+p AS (
+  SELECT file_id, name, count(txt) AS n_nonnull,
+         count(*) FILTER (WHERE regexp_full_match(trim(txt), '[+-]?[0-9]+(\\.[0-9]+)?')) AS n_parse,
+         bool_and(TRY_CAST(trim(txt) AS DOUBLE) = round(TRY_CAST(trim(txt) AS DOUBLE)))
+           FILTER (WHERE regexp_full_match(trim(txt), '[+-]?[0-9]+(\\.[0-9]+)?')) AS whole
+  FROM vals WHERE kind = 'text' GROUP BY file_id, name
+),
+types(name, t) AS (VALUES ('case_id', 'bigint'), ('hh_id', 'bigint'), ('wave', 'int'), ('interview_ts', 'timestamp'),
+  ('region', 'string'), ('urban', 'boolean'), ('sex', 'bigint'), ('age', 'bigint'), ('educ', 'string'),
+  ('income', 'string'), ('gpa', 'double'), ('hours', 'double'), ('employed', 'boolean'), ('interview_date', 'date'),
+  ('hh_size', 'int'), ('wt', 'double'), ('wt_alt', 'double'), ('note', 'string'))
+SELECT f.file_id, f.name, t.t AS source_type,
+       CASE WHEN f.kind = 'integer' THEN 'bigint'
+            WHEN f.kind = 'double' THEN CASE WHEN f.n_valid > 0 AND coalesce(f.whole, false)
+                 AND greatest(abs(f.mn), abs(f.mx)) < 9.223372036854775807e18 THEN 'bigint' ELSE 'double' END
+            WHEN f.kind = 'text' THEN CASE
+                 WHEN coalesce(len(f.missing_codes), 0) > 0 AND f.n_valid > 0 AND p.n_parse = f.n_valid
+                      AND coalesce(p.whole, false) THEN 'bigint'
+                 WHEN coalesce(len(f.missing_codes), 0) > 0 AND f.n_valid > 0 AND p.n_parse = f.n_valid THEN 'double'
+                 ELSE 'string' END
+            ELSE t.t END AS target_type
+FROM facts f JOIN types t ON t.name = f.name LEFT JOIN p ON p.file_id = f.file_id AND p.name = f.name"""

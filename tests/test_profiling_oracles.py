@@ -28,6 +28,10 @@ CASES = [
     ("dataset_shape", S.DATASET_SHAPE_SQL),
     ("tagged_missing_summary", S.TAGGED_MISSING_SUMMARY_SQL),
     ("promote_numeric", S.PROMOTE_NUMERIC_SQL),
+    ("check_residual_tags", S.CHECK_RESIDUAL_TAGS_SQL),
+    ("value_label_table", S.VALUE_LABEL_TABLE_SQL),
+    ("flag_missing_categories", S.FLAG_MISSING_CATEGORIES_SQL),
+    ("narrow_types", S.NARROW_TYPES_SQL),
 ]
 
 
