@@ -303,3 +303,40 @@ SELECT f.file_id, f.name, t.t AS source_type,
                  ELSE 'string' END
             ELSE t.t END AS target_type
 FROM facts f JOIN types t ON t.name = f.name LEFT JOIN p ON p.file_id = f.file_id AND p.name = f.name"""
+
+DATA_DICTIONARY_SQL = values_cte(apply_codes=False, tags_missing=True) + """,
+entries AS (
+  SELECT file_id, name, unnest(value_labels) AS e, generate_subscripts(value_labels, 1) AS ord FROM var_headers
+),
+labelled AS (
+  SELECT c.file_id, c.name, c.lng, c.num, c.txt, c.value, c.freq, min_by(coalesce(e.e.label, ''), e.ord) AS label
+  FROM counts c JOIN cats k ON k.file_id = c.file_id AND k.name = c.name AND k.is_categorical
+  LEFT JOIN entries e ON e.file_id = c.file_id AND e.name = c.name AND (
+       (c.kind IN ('integer', 'double', 'boolean')
+        AND CASE WHEN regexp_full_match(trim(e.e.code), '[+-]?[0-9]+(\\.[0-9]+)?')
+                 THEN TRY_CAST(trim(e.e.code) AS DOUBLE) END = coalesce(c.lng::DOUBLE, c.num))
+       OR (c.kind = 'text' AND e.e.code = c.txt))
+  GROUP BY ALL
+),
+arrays AS (
+  SELECT l.file_id, l.name,
+         list({'value': l.value, 'freq': l.freq,
+               'label': CASE WHEN k.has_labels THEN coalesce(l.label, '') END}
+              ORDER BY l.lng NULLS FIRST, l.num NULLS FIRST, l.txt NULLS FIRST) AS categories
+  FROM labelled l JOIN cats k ON k.file_id = l.file_id AND k.name = l.name
+  GROUP BY l.file_id, l.name
+)
+SELECT k.file_id, k.name, k.position, k.label,
+       CASE WHEN lower(k.storage_type) IN ('double', 'float', 'byte', 'long') OR starts_with(lower(k.storage_type), 'int')
+                 THEN 'numeric'
+            WHEN lower(k.storage_type) = 'string' OR starts_with(lower(k.storage_type), 'str') THEN 'character'
+            ELSE 'unknown' END AS var_type,
+       CASE WHEN k.is_categorical THEN 'discrete'
+            WHEN lower(trim(k.measure)) IN ('nominal', 'ordinal') THEN 'discrete' ELSE 'contin' END AS interval,
+       k.n_valid::BIGINT AS n_valid, k.n_invalid::BIGINT AS n_invalid,
+       CASE WHEN k.kind IN ('integer', 'double') THEN k.mn END AS min,
+       CASE WHEN k.kind IN ('integer', 'double') THEN k.mx END AS max,
+       CASE WHEN k.kind IN ('integer', 'double') THEN k.mean END AS mean,
+       CASE WHEN k.kind IN ('integer', 'double') THEN k.sd END AS stdev,
+       CASE WHEN k.is_categorical THEN coalesce(a.categories, []) END AS categories
+FROM cats k LEFT JOIN arrays a ON a.file_id = k.file_id AND a.name = k.name"""

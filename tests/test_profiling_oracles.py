@@ -40,3 +40,11 @@ CASES = [
 def test_matches_sql(spark, request, scale, name, sql):
     base = request.getfixturevalue(scale)
     assert_same(getattr(profiling, name)(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_labelled_dictionary_matches_sql(spark, request, scale):
+    from codeframe.plans import dictionary
+
+    base = request.getfixturevalue(scale)
+    assert_same(dictionary.data_dictionary(spark, base), duck(base), S.DATA_DICTIONARY_SQL)
