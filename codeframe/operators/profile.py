@@ -28,7 +28,7 @@ from codeframe.functions.text import DECIMAL_PATTERN, TAG_PATTERN, whole_number_
 from codeframe.operators.variables import (
     BOOLEAN, BROADCAST_ROW_LIMIT, DATE, DOUBLE, INTEGER, NUMERIC_KINDS, TEXT, TIMESTAMP,
     Variables,
-    FileCodes, clean_column, q,
+    FileCodes, bounded_rows, clean_column, q,
 )
 
 # Most distinct values an unlabelled integer variable may have to be categorical.
@@ -109,7 +109,7 @@ class SurveyProfile:
     @cached_property
     def small_headers(self) -> bool:
         """Whether header-derived lookups (per file or per variable) may be broadcast."""
-        return self.headers.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+        return bounded_rows(self.headers) <= BROADCAST_ROW_LIMIT
 
     def lookup(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small_headers else df

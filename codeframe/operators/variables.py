@@ -195,8 +195,16 @@ def broadcast_if_small(df: DataFrame, bound: DataFrame | None = None,
     count (for a per-file lookup: the file listing or the header rows); without
     it ``df`` itself is counted.  The count never runs over case records.
     """
-    n = (bound if bound is not None else df).limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if bounded_rows(bound if bound is not None else df, limit) <= limit else df
+
+
+def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> int:
+    """Row count of ``df`` up to ``limit + 1``, remembered on the DataFrame object."""
+    known = df.__dict__.get("_bounded_rows", {})
+    if limit not in known:
+        known[limit] = df.limit(limit + 1).count()
+        df.__dict__["_bounded_rows"] = known
+    return known[limit]
 
 
 def non_finite_to_null(c: Column) -> Column:

@@ -107,14 +107,19 @@ class Lake:
         self.spark = spark
         self.base = base
         self.overrides = dict(overrides or {})
+        self.tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in ("spark", "base", "overrides"):
+        if name in ("spark", "base", "overrides", "tables"):
             raise AttributeError(name)
         if name in self.overrides:
             return self.overrides[name]
         if name in SCHEMAS:
-            return read_table(self.spark, self.base, name)
+            # One DataFrame per table and lake, so facts learned about it (such
+            # as a bounded row count) are learned once per job.
+            if name not in self.tables:
+                self.tables[name] = read_table(self.spark, self.base, name)
+            return self.tables[name]
         raise AttributeError(name)
 
     def with_table(self, name: str, df: DataFrame) -> "Lake":
