@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from codeframe.functions.text import DECIMAL_PATTERN, LETTER_PATTERN, LETTERS_PATTERN, TAG_PATTERN
 from codeframe.operators.labels import attach_labels, label_entries
 from codeframe.operators.profile import (
-    CATEGORY_LIMIT, COUNTABLE_KINDS, DISCRETE_KINDS, SurveyProfile,
+    CATEGORY_LIMIT, DISCRETE_KINDS, SurveyProfile,
 )
 from codeframe.operators.variables import (
     BOOLEAN, DOUBLE, INTEGER, NUMERIC_KINDS, TEXT, is_code, q,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeframe.functions.text import (
-    DECIMAL_PATTERN, LETTERS_PATTERN, decimal_value, render_integer_like,
+    LETTERS_PATTERN, decimal_value, render_integer_like,
 )
 from codeframe.operators.variables import (
     DOUBLE, INTEGER, TEXT, Variables, is_code, non_finite_to_null, q,
