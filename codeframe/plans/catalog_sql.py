@@ -371,3 +371,93 @@ FROM counts c JOIN cats k ON k.file_id = c.file_id AND k.name = c.name AND k.is_
 LEFT JOIN pairs p ON p.file_id = c.file_id AND p.name = c.name
 LEFT JOIN wf ON wf.file_id = c.file_id AND wf.name = c.name AND wf.weight = p.weight
            AND wf.x = coalesce(c.lng::DOUBLE, c.num)"""
+
+_RECORD_COLS = ["hh_id", "wave", "interview_ts", "region", "urban", "sex", "educ", "income", "gpa", "hours",
+                "employed", "interview_date", "hh_size", "wt", "wt_alt", "note"]
+
+INGEST_SURVEY_RECORDS_SQL = """
+SELECT DISTINCT ON (file_id, case_id) file_id, case_id, hh_id, wave, interview_ts, received_ts, region, urban,
+       sex, age, educ, income, gpa, hours, employed, interview_date, hh_size, wt, wt_alt, note
+FROM survey_records
+ORDER BY file_id, case_id, received_ts DESC NULLS LAST, age DESC NULLS LAST, """ + ", ".join(
+    f"{c} DESC NULLS LAST" for c in _RECORD_COLS)
+
+STREAM_RECORD_INGEST_SQL = INGEST_SURVEY_RECORDS_SQL
+
+STREAM_CATALOG_UPSERT_SQL = CATALOG_UPSERT_SQL
+
+STREAM_ARRIVALS_PER_DAY_SQL = """
+SELECT file_id, (received_ts AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE epoch_us(received_ts) - epoch_us(interview_ts) > 2592000000000)::BIGINT AS n_late
+FROM survey_records GROUP BY ALL"""
+
+SINK_CSV_SQL = """
+SELECT h.file_id, coalesce(r.n, 0)::BIGINT AS rows_written, h.n::INTEGER AS columns_written
+FROM (SELECT file_id, count(*) AS n FROM var_headers GROUP BY file_id) h
+LEFT JOIN (SELECT file_id, count(*) AS n FROM survey_records GROUP BY file_id) r USING (file_id)"""
+
+SINK_JSON_SQL = """
+SELECT h.file_id, coalesce(r.n, 0)::BIGINT AS rows_written
+FROM (SELECT DISTINCT file_id FROM var_headers) h
+LEFT JOIN (SELECT file_id, count(*) AS n FROM survey_records GROUP BY file_id) r USING (file_id)"""
+
+CONVERT_TO_CSV_SQL = f"""
+WITH latest AS (
+  SELECT path, arg_max(file_id, (modified_at, file_id)) AS file_id FROM lake_files
+  WHERE {_EXT} IN ('dta', 'sav') GROUP BY path
+)
+SELECT l.path, l.file_id,
+       CASE WHEN regexp_matches(l.path, '\\.[^./]*$') THEN regexp_extract(l.path, '^(.*)\\.[^./]*$', 1) || '.csv'
+            ELSE l.path || '.csv' END AS output_path,
+       coalesce(r.n, 0)::BIGINT AS rows, h.n::INTEGER AS columns
+FROM latest l JOIN (SELECT file_id, count(*) AS n FROM var_headers GROUP BY file_id) h USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) AS n FROM survey_records GROUP BY file_id) r USING (file_id)"""
+
+GEO_TO_CSV_SQL = _CELLS + """,
+valid AS (
+  SELECT c.raster_id, c.band, count(*) AS n FROM c JOIN raster_bands b USING (raster_id, band)
+  WHERE NOT isnan(c.value) AND (b.nodata IS NULL OR c.value <> b.nodata) GROUP BY ALL
+)
+SELECT l.file_id, l.layer, coalesce(n.n, 0)::BIGINT AS rows,
+       ['feature_id', 'kind', 'name', 'pop', 'area_km2', 'code', 'crs', 'wkt'] AS columns
+FROM (SELECT DISTINCT file_id, layer FROM geo_features) l
+LEFT JOIN (SELECT file_id, layer, count(*) AS n FROM (SELECT DISTINCT * FROM geo_features) GROUP BY ALL) n
+  USING (file_id, layer)
+UNION ALL
+SELECT b.raster_id, b.band::VARCHAR, coalesce(v.n, 0)::BIGINT, ['row', 'col', 'x', 'y', 'value']
+FROM (SELECT DISTINCT raster_id, band FROM raster_bands) b LEFT JOIN valid v USING (raster_id, band)"""
+
+FEATURE_STATISTICS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM geo_features),
+v AS (
+  SELECT file_id, layer, 'kind' AS attribute, NULL::DOUBLE AS num, kind AS txt FROM f
+  UNION ALL SELECT file_id, layer, 'name', NULL, name FROM f
+  UNION ALL SELECT file_id, layer, 'pop', pop::DOUBLE, pop::VARCHAR FROM f
+  UNION ALL SELECT file_id, layer, 'area_km2', area_km2,
+                   CASE WHEN area_km2 = round(area_km2) THEN area_km2::BIGINT::VARCHAR ELSE area_km2::VARCHAR END FROM f
+  UNION ALL SELECT file_id, layer, 'code', NULL, code FROM f
+),
+s AS (
+  SELECT file_id, layer, attribute, count(txt) AS n_valid, count(*) FILTER (WHERE txt IS NULL) AS n_invalid,
+         min(num) AS mn, max(num) AS mx, avg(num) AS mean, stddev_samp(num) AS sd,
+         count(DISTINCT txt) AS n_unique
+  FROM v GROUP BY ALL
+),
+c AS (SELECT file_id, layer, attribute, num, txt, count(*) AS freq FROM v WHERE txt IS NOT NULL GROUP BY ALL),
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY file_id, layer, attribute ORDER BY freq DESC, num NULLS FIRST, txt) AS rk
+  FROM c
+)
+SELECT s.file_id, s.layer, s.attribute, s.n_valid::BIGINT AS n_valid, s.n_invalid::BIGINT AS n_invalid,
+       CASE WHEN s.attribute IN ('pop', 'area_km2') THEN s.mn END AS min,
+       CASE WHEN s.attribute IN ('pop', 'area_km2') THEN s.mx END AS max,
+       CASE WHEN s.attribute IN ('pop', 'area_km2') THEN s.mean END AS mean,
+       CASE WHEN s.attribute IN ('pop', 'area_km2') THEN s.sd END AS stdev,
+       s.n_unique::BIGINT AS n_unique,
+       CASE WHEN s.attribute = 'name' THEN false WHEN s.attribute = 'code' THEN true ELSE s.n_unique <= 100 END
+         AS is_categorical,
+       CASE WHEN (CASE WHEN s.attribute = 'name' THEN false WHEN s.attribute = 'code' THEN true
+                       ELSE s.n_unique <= 100 END) THEN t.txt END AS top,
+       CASE WHEN (CASE WHEN s.attribute = 'name' THEN false WHEN s.attribute = 'code' THEN true
+                       ELSE s.n_unique <= 100 END) THEN t.freq END::BIGINT AS top_freq
+FROM s LEFT JOIN t ON t.file_id = s.file_id AND t.layer = s.layer AND t.attribute = s.attribute AND t.rk = 1"""
