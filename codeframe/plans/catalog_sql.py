@@ -461,3 +461,111 @@ SELECT s.file_id, s.layer, s.attribute, s.n_valid::BIGINT AS n_valid, s.n_invali
        CASE WHEN (CASE WHEN s.attribute = 'name' THEN false WHEN s.attribute = 'code' THEN true
                        ELSE s.n_unique <= 100 END) THEN t.freq END::BIGINT AS top_freq
 FROM s LEFT JOIN t ON t.file_id = s.file_id AND t.layer = s.layer AND t.attribute = s.attribute AND t.rk = 1"""
+
+_KEY = ("CASE WHEN regexp_matches({p}, '\\.[^./]*$') THEN regexp_extract({p}, '^(.*)\\.[^./]*$', 1) || '.' || "
+        "lower(regexp_extract({p}, '\\.([^./]*)$', 1)) ELSE {p} END")
+
+_REQUESTS = f"""
+WITH latest AS (
+  SELECT k, arg_max(file_id, (modified_at, file_id)) AS file_id
+  FROM (SELECT {_KEY.format(p='path')} AS k, file_id, modified_at FROM lake_files) GROUP BY k
+),
+req AS (
+  SELECT r.*, coalesce(CASE WHEN json_valid(r.body) THEN json_type(r.body) = 'OBJECT' END, false) AS is_object
+  FROM job_requests r
+),
+parsed AS (
+  SELECT req.*,
+         CASE WHEN is_object THEN CASE WHEN json_type(body, '$.file_path') = 'VARCHAR'
+                                       THEN json_extract_string(body, '$.file_path') END END AS file_path,
+         CASE WHEN is_object THEN json_extract_string(body, '$.export_format') END AS export_format,
+         CASE WHEN is_object THEN CASE WHEN json_type(body, '$.weights') = 'ARRAY' THEN
+           from_json(json_extract(body, '$.weights'), '[{{"field":"VARCHAR","weight_field":"VARCHAR"}}]') END END
+           AS weights,
+         CASE WHEN is_object THEN json_extract_string(body, '$.layer_name_or_band_index') END AS layer
+  FROM req
+),
+matched AS (
+  SELECT p.*, l.file_id FROM parsed p LEFT JOIN latest l ON l.k = {_KEY.format(p='p.file_path')}
+)"""
+
+VALIDATE_REQUESTS_SQL = _REQUESTS + """,
+declared AS (SELECT DISTINCT file_id, name FROM var_headers),
+bad AS (
+  SELECT m.request_id, count(*) FILTER (WHERE d.name IS NULL) AS n_bad
+  FROM (SELECT request_id, file_id, unnest([w.field, w.weight_field]) AS name
+        FROM (SELECT request_id, file_id, unnest(weights) AS w FROM matched)
+        WHERE w.field IS NULL OR w.weight_field IS NULL OR w.field <> w.weight_field) m
+  LEFT JOIN declared d ON d.file_id = m.file_id AND d.name = m.name
+  GROUP BY m.request_id
+),
+checked AS (
+  SELECT m.request_id,
+         CASE WHEN NOT m.is_object THEN 'bad_json'
+              WHEN m.file_path IS NULL THEN 'no_file_path'
+              WHEN m.file_id IS NULL THEN 'unknown_file'
+              WHEN m.export_format IS NOT NULL AND lower(m.export_format) NOT IN
+                   ('csv', 'json', 'dta', 'stata', 'sav', 'spss', 'sas', 'xpt') THEN 'bad_format'
+              WHEN m.file_id IN (SELECT file_id FROM var_headers) AND coalesce(b.n_bad, 0) > 0 THEN 'unknown_weight'
+         END AS reason,
+         row_number() OVER (PARTITION BY m.route, m.body, m.client ORDER BY m.submitted_at, m.request_id) > 1
+           AS resubmission
+  FROM matched m LEFT JOIN bad b USING (request_id)
+)
+SELECT request_id, reason IS NULL AS valid, reason, resubmission FROM checked"""
+
+STREAM_REQUEST_VALIDATION_SQL = VALIDATE_REQUESTS_SQL
+
+GEO_REQUESTS_RUN_SQL = _REQUESTS + """,
+vec AS (SELECT file_id, list(DISTINCT layer ORDER BY layer) AS layers FROM geo_features GROUP BY file_id),
+ras AS (SELECT raster_id AS file_id, max(band) AS n_bands FROM raster_bands GROUP BY raster_id),
+g AS (
+  SELECT m.request_id, m.is_object, m.layer, v.layers, r.n_bands,
+         CASE WHEN v.file_id IS NOT NULL THEN 'vector' WHEN r.file_id IS NOT NULL THEN 'raster' END AS file_type
+  FROM matched m LEFT JOIN vec v ON v.file_id = m.file_id LEFT JOIN ras r ON r.file_id = m.file_id
+  WHERE m.route IN ('geospatial/metadata-queue', 'geospatial/bounding-box', 'geospatial/data-queue')
+),
+s AS (
+  SELECT *, CASE WHEN NOT is_object THEN 'bad_json'
+                 WHEN file_type IS NULL THEN 'unknown_file'
+                 WHEN layer IS NOT NULL AND NOT (
+                      (file_type = 'vector' AND list_contains(layers, layer))
+                      OR (file_type = 'raster' AND regexp_full_match(layer, '[0-9]+')
+                          AND TRY_CAST(layer AS INTEGER) BETWEEN 1 AND n_bands)) THEN 'unknown_layer' END AS reason
+  FROM g
+)
+SELECT request_id, CASE WHEN reason IS NULL THEN 'done' ELSE 'error' END AS status, reason,
+       CASE WHEN reason IS NULL THEN
+         CASE WHEN file_type = 'raster' THEN coalesce(TRY_CAST(layer AS INTEGER)::VARCHAR, '1')
+              ELSE coalesce(layer, layers[1]) END END AS target
+FROM s"""
+
+EXPORT_DATASET_SQL = _REQUESTS.replace(
+    "CASE WHEN is_object THEN json_extract_string(body, '$.layer_name_or_band_index') END AS layer",
+    "CASE WHEN is_object THEN json_extract_string(body, '$.layer_name_or_band_index') END AS layer, "
+    "CASE WHEN is_object THEN CASE WHEN json_type(body, '$.var_names') = 'ARRAY' THEN "
+    "from_json(json_extract(body, '$.var_names'), '[\"VARCHAR\"]') END END AS var_names, "
+    "CASE WHEN is_object THEN CASE WHEN json_type(body, '$.exclude_fields') = 'ARRAY' THEN "
+    "from_json(json_extract(body, '$.exclude_fields'), '[\"VARCHAR\"]') END END AS exclude_fields") + """,
+fmt AS (
+  SELECT m.*, CASE WHEN m.export_format IS NULL THEN 'csv'
+                   ELSE CASE lower(m.export_format) WHEN 'csv' THEN 'csv' WHEN 'json' THEN 'json'
+                        WHEN 'dta' THEN 'dta' WHEN 'stata' THEN 'dta' WHEN 'sav' THEN 'sav' WHEN 'spss' THEN 'sav'
+                        WHEN 'sas' THEN 'xpt' WHEN 'xpt' THEN 'xpt' END END AS format,
+         m.file_id IN (SELECT file_id FROM var_headers) AS has_headers
+  FROM matched m WHERE m.route = 'export-data-queue'
+),
+st AS (
+  SELECT *, is_object AND coalesce(has_headers, false) AND format IS NOT NULL AS ok FROM fmt
+),
+cols AS (
+  SELECT s.request_id, count(*) AS n FROM st s JOIN var_headers h ON h.file_id = s.file_id
+  WHERE s.ok AND (coalesce(len(s.var_names), 0) = 0 OR list_contains(s.var_names, h.name))
+    AND NOT coalesce(list_contains(s.exclude_fields, h.name), false)
+  GROUP BY s.request_id
+),
+rows AS (SELECT file_id, count(*) AS n FROM survey_records GROUP BY file_id)
+SELECT s.request_id, CASE WHEN s.ok THEN 'done' ELSE 'error' END AS status, s.format,
+       CASE WHEN s.ok THEN coalesce(r.n, 0) END::BIGINT AS rows,
+       CASE WHEN s.ok THEN coalesce(c.n, 0) END::INTEGER AS columns
+FROM st s LEFT JOIN cols c USING (request_id) LEFT JOIN rows r ON r.file_id = s.file_id"""
