@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeframe.functions.text import DECIMAL_PATTERN, TAG_PATTERN, whole_number_text
+from codeframe.session import cut_lineage
 from codeframe.operators.variables import (
     BOOLEAN, BROADCAST_ROW_LIMIT, DATE, DOUBLE, INTEGER, NUMERIC_KINDS, TEXT, TIMESTAMP,
     Variables,
@@ -188,7 +189,7 @@ class SurveyProfile:
         # The reshape is written as one SQL expression: one call instead of one
         # per field, which keeps plan construction cheap for wide tables.
         rows = ", ".join(row(n) for n in self.variables.kinds)
-        return wide.selectExpr("file_id", "`__rows` AS n_rows", f"inline(array({rows}))").checkpoint()
+        return cut_lineage(wide.selectExpr("file_id", "`__rows` AS n_rows", f"inline(array({rows}))"))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -254,7 +255,7 @@ class SurveyProfile:
         """Value counts of the variables that pass the categorical screen, checkpointed:
         their size is bounded by the screen except for labelled variables."""
         cand = self.facts.where("maybe_categorical").select("file_id", "name")
-        return self.value_counts(only=cand).checkpoint()
+        return cut_lineage(self.value_counts(only=cand))
 
     @cached_property
     def categorical(self) -> DataFrame:
@@ -274,7 +275,7 @@ class SurveyProfile:
             (F.col("has_labels") | (F.col("integer_like") & F.col("maybe_categorical")
                                     & n_exact.between(1, CATEGORY_LIMIT))).alias("is_categorical"),
         )
-        return out.checkpoint()
+        return cut_lineage(out)
 
     @cached_property
     def exact_distinct(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs of this library on any cluster size: adaptive
 # execution re-plans joins and coalesces small shuffle partitions at run time,
@@ -47,3 +47,17 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` inside the work folder."""
     return posixpath.join(work_dir(spark), "codeframe", job, uuid.uuid4().hex)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize a small intermediate table in the shared checkpoint folder and
+    return it with its lineage cut, so plans built on it stay small and a lost
+    executor does not recompute it from the source tables."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
