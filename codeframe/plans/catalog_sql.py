@@ -569,3 +569,51 @@ SELECT s.request_id, CASE WHEN s.ok THEN 'done' ELSE 'error' END AS status, s.fo
        CASE WHEN s.ok THEN coalesce(r.n, 0) END::BIGINT AS rows,
        CASE WHEN s.ok THEN coalesce(c.n, 0) END::INTEGER AS columns
 FROM st s LEFT JOIN cols c USING (request_id) LEFT JOIN rows r ON r.file_id = s.file_id"""
+
+# Coordinates as written in WKT: the shortest decimal form of the double, no trailing ".0".
+_NUM = "regexp_replace(CAST({v} AS VARCHAR), '\\.0$', '')"
+_POS = "(" + _NUM.format(v="p[1]") + " || ' ' || " + _NUM.format(v="p[2]") + ")"
+_RING = "('(' || array_to_string(list_transform({r}, lambda p: " + _POS + "), ', ') || ')')"
+_POLY = "('(' || array_to_string(list_transform({g}, lambda r: " + _RING.format(r="r") + "), ', ') || ')')"
+
+_GEOMS = """
+WITH f AS (SELECT DISTINCT * FROM geo_features),
+g AS (
+  SELECT f.*, CASE WHEN json_valid(geometry) THEN json_extract_string(geometry, '$.type') END AS gtype,
+         CASE WHEN json_valid(geometry) THEN json_extract(geometry, '$.coordinates') END AS coords
+  FROM f
+),
+p AS (
+  SELECT g.*,
+         CASE gtype WHEN 'Point' THEN from_json(coords, '["DOUBLE"]') END AS pt,
+         CASE gtype WHEN 'LineString' THEN from_json(coords, '[["DOUBLE"]]') END AS ls,
+         CASE gtype WHEN 'Polygon' THEN from_json(coords, '[[["DOUBLE"]]]') END AS pg,
+         CASE gtype WHEN 'MultiPolygon' THEN from_json(coords, '[[[["DOUBLE"]]]]') END AS mp
+  FROM g
+),
+u AS (
+  SELECT p.*,
+         CASE gtype WHEN 'Point' THEN CASE WHEN pt IS NOT NULL THEN [pt] END
+                    WHEN 'LineString' THEN ls WHEN 'Polygon' THEN flatten(pg)
+                    WHEN 'MultiPolygon' THEN flatten(flatten(mp)) END AS pts
+  FROM p
+),
+v AS (
+  SELECT u.*, coalesce(pts IS NOT NULL AND len(pts) > 0 AND len(list_filter(pts, lambda q: q IS NULL OR len(q) < 2
+         OR q[1] IS NULL OR q[2] IS NULL OR isnan(q[1]) OR isnan(q[2]))) = 0, false) AS usable
+  FROM u
+)"""
+
+VECTOR_TO_TABLE_SQL = _GEOMS + """
+SELECT file_id, layer, feature_id, kind, name, pop, area_km2, code, crs,
+       CASE WHEN usable THEN CASE gtype
+         WHEN 'Point' THEN 'POINT (' || (SELECT """ + _POS.replace("p[1]", "pt[1]").replace("p[2]", "pt[2]") + """) || ')'
+         WHEN 'LineString' THEN 'LINESTRING ' || """ + _RING.format(r="ls") + """
+         WHEN 'Polygon' THEN 'POLYGON ' || """ + _POLY.format(g="pg") + """
+         WHEN 'MultiPolygon' THEN 'MULTIPOLYGON (' || array_to_string(list_transform(mp, lambda g: """ + \
+    _POLY.format(g="g") + """), ', ') || ')' END END AS wkt
+FROM v"""
+
+GEO_BAD_FEATURES_SQL = _GEOMS + """
+SELECT file_id, layer, feature_id, CASE WHEN geometry IS NULL THEN 'null' ELSE 'invalid' END AS reason, geometry
+FROM v WHERE NOT usable"""
