@@ -617,3 +617,112 @@ FROM v"""
 GEO_BAD_FEATURES_SQL = _GEOMS + """
 SELECT file_id, layer, feature_id, CASE WHEN geometry IS NULL THEN 'null' ELSE 'invalid' END AS reason, geometry
 FROM v WHERE NOT usable"""
+
+
+def _wgs84_sql(crs: str, x: str, y: str) -> tuple[str, str]:
+    """DuckDB expressions for longitude and latitude of (x, y) in ``crs``."""
+    import math
+
+    from codeframe.functions import geo as G
+
+    a, f, k0 = G.WGS84_A, G.WGS84_F, G.UTM_K0
+    n = f / (2 - f)
+    big_a = a / (1 + n) * (1 + n**2 / 4 + n**4 / 64 + n**6 / 256)
+    beta, delta = G._kruger_coefficients(n)
+    lon0 = math.radians((G.UTM_33N_ZONE - 1) * 6 - 180 + 3)
+    xi = f"({y} / {k0 * big_a!r})"
+    eta = f"(({x} - {G.UTM_FALSE_EASTING!r}) / {k0 * big_a!r})"
+    xp = xi + "".join(f" - {b!r} * sin({2 * j} * {xi}) * cosh({2 * j} * {eta})" for j, b in enumerate(beta, 1))
+    ep = eta + "".join(f" - {b!r} * cos({2 * j} * {xi}) * sinh({2 * j} * {eta})" for j, b in enumerate(beta, 1))
+    chi = f"asin(sin({xp}) / cosh({ep}))"
+    phi = chi + "".join(f" + {d!r} * sin({2 * j} * {chi})" for j, d in enumerate(delta, 1))
+    r = G.WEB_MERCATOR_R
+    lon = (f"CASE {crs} WHEN 'EPSG:4326' THEN {x} WHEN 'EPSG:3857' THEN degrees({x} / {r!r}) "
+           f"WHEN 'EPSG:32633' THEN degrees({lon0!r} + atan2(sinh({ep}), cos({xp}))) END")
+    lat = (f"CASE {crs} WHEN 'EPSG:4326' THEN {y} WHEN 'EPSG:3857' THEN degrees(2 * atan(exp({y} / {r!r})) - pi() / 2) "
+           f"WHEN 'EPSG:32633' THEN degrees({phi}) END")
+    return lon, lat
+
+
+_LON, _LAT = _wgs84_sql("crs", "x", "y")
+
+_EXTENTS = _GEOMS + f""",
+vpts AS (
+  SELECT file_id, crs, q[1] AS x, q[2] AS y
+  FROM (SELECT file_id, crs, unnest(pts) AS q FROM v
+        WHERE usable AND crs IN ('EPSG:4326', 'EPSG:3857', 'EPSG:32633'))
+),
+rpts AS (
+  SELECT raster_id AS file_id, crs, origin_x AS x, origin_y AS y FROM raster_bands
+  UNION ALL SELECT raster_id, crs, origin_x + width * pixel_w, origin_y + height * pixel_h FROM raster_bands
+),
+ll AS (SELECT file_id, {_LON} AS lon, {_LAT} AS lat FROM (SELECT * FROM vpts UNION ALL SELECT * FROM rpts)),
+box AS (SELECT file_id, min(lon) AS west, max(lon) AS east, min(lat) AS south, max(lat) AS north
+        FROM ll GROUP BY file_id),
+flags AS (
+  SELECT file_id, bool_and(coalesce(crs IN ('EPSG:4326', 'EPSG:3857', 'EPSG:32633'), false)) AS crs_ok,
+         sum(n) AS n_usable
+  FROM (SELECT file_id, crs, CASE WHEN usable THEN 1 ELSE 0 END AS n FROM v
+        UNION ALL SELECT raster_id, crs, 1 FROM raster_bands)
+  GROUP BY file_id
+),
+ext AS (
+  SELECT fl.file_id,
+         CASE WHEN NOT fl.crs_ok THEN 'unsupported crs' WHEN fl.n_usable = 0 OR b.west IS NULL THEN 'no geometry' END
+           AS bounding_box_error, b.west, b.east, b.south, b.north
+  FROM flags fl LEFT JOIN box b USING (file_id)
+)"""
+
+GEO_BOUNDING_BOX_SQL = _EXTENTS + """
+SELECT file_id,
+       CASE WHEN bounding_box_error IS NULL THEN west END AS west, CASE WHEN bounding_box_error IS NULL THEN east END AS east,
+       CASE WHEN bounding_box_error IS NULL THEN south END AS south,
+       CASE WHEN bounding_box_error IS NULL THEN north END AS north, bounding_box_error
+FROM ext"""
+
+
+def _geohash_sql(lon: str, lat: str, precision: int = 9) -> str:
+    alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
+    n_bits = 5 * precision
+    lon_bits, lat_bits = (n_bits + 1) // 2, n_bits // 2
+    xi = f"least(greatest(floor(({lon} + 180.0) / 360.0 * {float(1 << lon_bits)!r})::BIGINT, 0), {(1 << lon_bits) - 1})"
+    yi = f"least(greatest(floor(({lat} + 90.0) / 180.0 * {float(1 << lat_bits)!r})::BIGINT, 0), {(1 << lat_bits) - 1})"
+    chars = []
+    for k in range(precision):
+        terms = []
+        for t in range(5):
+            pos = 5 * k + t
+            src, bits = (xi, lon_bits) if pos % 2 == 0 else (yi, lat_bits)
+            j = pos // 2
+            terms.append(f"((({src}) >> {bits - 1 - j}) & 1) * {1 << (4 - t)}")
+        chars.append(f"substr('{alphabet}', (" + " + ".join(terms) + ")::INTEGER + 1, 1)")
+    return " || ".join(chars)
+
+
+GEO_BBOX_GEOHASH_SQL = _EXTENTS + f"""
+SELECT file_id, CASE WHEN bounding_box_error IS NULL THEN {_geohash_sql("((west + east) / 2)", "((south + north) / 2)")}
+       END AS geohash
+FROM ext"""
+
+GEO_METADATA_SQL = _EXTENTS + """,
+vec AS (SELECT file_id, 'vector' AS file_type, list(DISTINCT layer ORDER BY layer) AS layers, count(*) AS n_items
+        FROM (SELECT DISTINCT * FROM geo_features) GROUP BY file_id),
+cells AS (
+  SELECT c.raster_id, count(*) AS n FROM (
+    SELECT rr.raster_id, rr.band, unnest(rr.cells) AS value
+    FROM (SELECT DISTINCT ON (raster_id, band, "row") * FROM raster_rows) rr) c
+  JOIN raster_bands b USING (raster_id, band)
+  WHERE NOT isnan(c.value) AND (b.nodata IS NULL OR c.value <> b.nodata) GROUP BY c.raster_id
+),
+ras AS (SELECT b.raster_id AS file_id, 'raster' AS file_type,
+               list(DISTINCT b.band::VARCHAR ORDER BY b.band::VARCHAR) AS layers, coalesce(max(c.n), 0) AS n_items
+        FROM raster_bands b LEFT JOIN cells c USING (raster_id) GROUP BY b.raster_id),
+files AS (SELECT * FROM vec UNION ALL SELECT * FROM ras)
+SELECT fi.file_id, lf.path, fi.file_type, fi.layers,
+       CASE WHEN e.bounding_box_error IS NULL THEN e.west END AS west,
+       CASE WHEN e.bounding_box_error IS NULL THEN e.east END AS east,
+       CASE WHEN e.bounding_box_error IS NULL THEN e.south END AS south,
+       CASE WHEN e.bounding_box_error IS NULL THEN e.north END AS north,
+       e.bounding_box_error, fi.n_items::BIGINT AS n_items
+FROM files fi LEFT JOIN (SELECT DISTINCT ON (file_id) file_id, path FROM lake_files) lf USING (file_id)
+LEFT JOIN ext e USING (file_id)"""
