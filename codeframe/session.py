@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +34,13 @@ def work_dir(spark: SparkSession) -> str:
 
     Outputs of jobs that write files default to sub-folders of it, and lineage
     is cut by writing tables there.  The folder must be visible to all
-    executors, so a machine-local default is never invented here.
+    executors.  Only a session in local mode, where everything runs in one
+    process, gets a temporary folder if none is set.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="codeframe-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
@@ -55,9 +59,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor does not recompute it from the source tables."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
-        sc.setCheckpointDir(configured)
+        sc.setCheckpointDir(work_dir(df.sparkSession))
     return df.checkpoint(eager=True)
