@@ -42,7 +42,8 @@ def judge(docs: DataFrame, text: str = "text", name: str = "judged") -> DataFram
     """Add a struct column with the measures and the verdict of every text.
 
     Fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and clean_text (the
-    lines that stay).  A null text has no words and fails.  Everything is computed within the row.
+    lines that stay).  A null text has no words and fails.  Everything is computed within the row.  Write the result before
+    filtering on it: Spark would push the condition down and compute the measures once more for it.
     """
     own = [F.col(f"`{c}`") for c in docs.columns]
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))

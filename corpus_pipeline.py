@@ -15,7 +15,7 @@ from codeframe.llm.tables import materialize, one_row_per_id, read_table
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
-    judged = quality.judge(docs, name="judged_text").where("judged_text.kept")
+    judged = materialize(quality.judge(docs, name="judged_text"), "judged").where("judged_text.kept")
     text = F.col("judged_text.clean_text")
     return judged.withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(*docs.columns)
 
