@@ -9,6 +9,7 @@ piece is one vectorised look at that array.  Each task packs its own share of pi
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from codeframe.llm.tables import materialize, read_table
 WINDOW = 4096
 END_ID = 2
 PIECES_PER_TASK = 50_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -34,21 +35,32 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=1)
+def _known_words(definition: str) -> dict[bytes, bytes]:
+    """Ids of words seen so far, kept from task to task while a Python worker lives."""
+    return {}
+
+
+CLOSING_MARK = re.compile(rb"(?<=[A-Za-z0-9])([,.])(?=[\x20\x09-\x0D]|\Z)")
+
+
 class WordTokens:
     """Token ids of texts, looked up word by word.
 
-    The tokenizer drops white space and never joins across it, so the ids of a text are
-    those of its blank-separated words in turn; words repeat, and a look-up is far cheaper than
+    The tokenizer ignores case, drops white space and never joins across it, nor from a letter to a mark, so the
+    ids of a text are those of its words in turn; words repeat, and a look-up is far cheaper than
     tokenizing again.  At most ``CACHED_WORDS`` words are remembered at a time.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = _tokenizer(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.known = _known_words(definition)
 
     def ids(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
+        if b"<|" not in text:  # names of special tokens are told by their case
+            text = text.lower()
+        words = CLOSING_MARK.sub(rb" \1", text).split()
         known = self.known
         missing = [w for w in set(words) if w not in known]
         if missing:
@@ -57,7 +69,7 @@ class WordTokens:
                 missing = list(set(words))
             for lo in range(0, len(missing), 10_000):
                 part = missing[lo:lo + 10_000]
-                codes = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
+                codes = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
                 known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, codes))
         return b"".join([known[w] for w in words])
 
