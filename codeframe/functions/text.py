@@ -59,13 +59,8 @@ def render_integer_like(c: Column) -> Column:
     """For CSV output: '007' -> '7', '-0' -> '0', '18.0' -> '18'; other text unchanged."""
     plain = c.rlike(MINUS_INTEGER_PATTERN)
     zero_fraction = c.rlike(ZERO_FRACTION_PATTERN)
-    as_int = F.coalesce(c.try_cast("decimal(38,0)"), F.lit(None))
-    int_part = F.regexp_extract(c, r"^(-?[0-9]+)\.0+$", 1).try_cast("decimal(38,0)")
-    return (
-        F.when(plain & as_int.isNotNull(), as_int.cast("string"))
-        .when(zero_fraction & int_part.isNotNull(), int_part.cast("string"))
-        .otherwise(c)
-    )
+    whole = F.regexp_replace(F.regexp_replace(c, r"\.0+$", ""), r"^(-?)0+(?=[0-9])", "$1")
+    return F.when(plain | zero_fraction, F.when(whole == "-0", "0").otherwise(whole)).otherwise(c)
 
 
 def is_tag(c: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeframe.session import finished_folders
+
 VERSION_COLUMNS = ("path", "file_id", "bytes", "created_at", "modified_at")
 
 
@@ -35,13 +37,14 @@ class CatalogTable:
 
     Each merge writes a new snapshot folder and never rewrites the one it reads,
     so a merge interrupted half way leaves the previous snapshot intact and can
-    simply be run again.
+    simply be run again.  Opening a path continues from its latest complete snapshot.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._generation = 0
+        done = [n for n in finished_folders(spark, self.path) if n.startswith("snapshot=")]
+        self._generation = int(done[-1].partition("=")[2]) if done else 0
 
     def _snapshot(self, n: int) -> str:
         return f"{self.path}/snapshot={n:08d}"

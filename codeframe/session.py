@@ -48,6 +48,26 @@ def work_dir(spark: SparkSession) -> str:
     return value
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; errors of the store are raised, not taken for absence."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` whose write was completed, in order."""
+    if not is_folder(spark, path):
+        return []
+    fs, hadoop_path = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()]
+    return sorted(n for n in names if fs.exists(_file_system(spark, f"{path}/{n}/_SUCCESS")[1]))
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` inside the work folder."""
     return posixpath.join(work_dir(spark), "codeframe", job, uuid.uuid4().hex)
