@@ -109,7 +109,8 @@ def test_word_lookup_gives_the_tokenizers_ids():
 
     definition = packing.tokenizer_definition()
     plain, words = Tokenizer.from_str(definition), packing.WordTokens(definition)
-    for text in ("", "Hello, World's  end\x0bx\x0cy", "a b c\x1cd\x85e", "ÀÉ 123 !!\t\n", "x<|endoftext|>y " * 3, "É é ΑΣ Σ"):
+    for text in ("", "Hello, World's  end\x0bx\x0cy", "a b c\x1cd\x85e", "ÀÉ 123 !!\t\n", "x<|endoftext|>y " * 3,
+                 "it's A.B., c!!, 5. é. <|ENDOFTEXT|> W.", "a., b,. c,\n", "I'M, we'LL. x's, 1,2. ,.", "É é ΑΣ Σ"):
         ids = np.frombuffer(words.ids(text.encode()), "<u4").tolist()
         assert ids == plain.encode(text, add_special_tokens=False).ids
 
