@@ -9,7 +9,6 @@ piece is one vectorised look at that array.  Each task packs its own share of pi
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from functools import lru_cache
 
@@ -25,6 +24,7 @@ WINDOW = 4096
 END_ID = 2
 PIECES_PER_TASK = 50_000
 CACHED_WORDS = 1_000_000
+CACHED_WORD_BYTES = 64
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -35,13 +35,33 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-@lru_cache(maxsize=1)
-def _known_words(definition: str) -> dict[bytes, bytes]:
-    """Ids of words seen so far, kept from task to task while a Python worker lives."""
-    return {}
+class WordIds(dict):
+    """Token ids of words (little-endian unsigned 32-bit integers), tokenized when first asked for.
+
+    Words are tokenized one by one: the tokenizer's own thread pool costs more than it gives inside a Spark task.
+    At most ``CACHED_WORDS`` words are remembered at a time, and long ones, which hardly repeat, not at all.
+    """
 
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
 
-CLOSING_MARK = re.compile(rb"(?<=[A-Za-z0-9])([,.])(?=[\x20\x09-\x0D]|\Z)")
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in b",." and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= CACHED_WORD_BYTES:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _known_words(definition: str) -> WordIds:
+    """Words seen so far, kept from task to task while a Python worker lives."""
+    return WordIds(_tokenizer(definition))
 
 
 class WordTokens:
@@ -49,29 +69,17 @@ class WordTokens:
 
     The tokenizer ignores case, drops white space and never joins across it, nor from a letter to a mark, so the
     ids of a text are those of its words in turn; words repeat, and a look-up is far cheaper than
-    tokenizing again.  At most ``CACHED_WORDS`` words are remembered at a time.
+    tokenizing again.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = _tokenizer(definition)
         self.known = _known_words(definition)
 
     def ids(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if b"<|" not in text:  # names of special tokens are told by their case
             text = text.lower()
-        words = CLOSING_MARK.sub(rb" \1", text).split()
-        known = self.known
-        missing = [w for w in set(words) if w not in known]
-        if missing:
-            if len(known) + len(missing) > CACHED_WORDS:
-                known.clear()
-                missing = list(set(words))
-            for lo in range(0, len(missing), 10_000):
-                part = missing[lo:lo + 10_000]
-                codes = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, codes))
-        return b"".join([known[w] for w in words])
+        return b"".join(map(self.known.__getitem__, text.split()))
 
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
