@@ -115,6 +115,17 @@ def test_word_lookup_gives_the_tokenizers_ids():
         assert ids == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_word_lookup_forgets_words_without_changing_ids(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    plain = packing._tokenizer(packing.tokenizer_definition())
+    words = packing.WordTokens(packing.tokenizer_definition())
+    words.known = packing.WordIds(plain)
+    text = "one two, three. four five, one " + "long" * 100 + ", two " + "x" * 5000
+    ids = np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert words.ids(text.encode()) == ids
+    assert len(words.known) <= 3 and all(len(w) <= packing.CACHED_WORD_BYTES for w in words.known)
+
+
 def test_packing_places_every_token_once(spark):
     texts = [None, "", "word " * 5_000, *[PROSE * (i % 40) for i in range(200)]]
     rows = packing.pack(materialize(packing.token_pieces(docs(spark, texts, "start"), packing.tokenizer_definition()), "p")).collect()
