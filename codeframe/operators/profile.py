@@ -4,14 +4,14 @@ Two aggregates carry every profile:
 
 * **variable statistics**: one wide aggregate grouped by file over all
   variables at once (counts, min, max, mean, sample deviation, whether all
-  values are whole, an approximate distinct count), reshaped to one row per
+  values are whole, a lower bound of the distinct count), reshaped to one row per
   (file, variable).  Spark combines it map-side, so a very large file costs no
   more shuffle than a small one.
 * **value counts**: one ``explode`` of the discrete variables into
   (file, variable, value) and one grouped count.  Only variables that can be
   categorical enter it when categories are wanted: identifier-like columns are
-  screened out by the approximate distinct count (with a wide margin), and the
-  final decision always uses the exact count of the values that remain.
+  screened out by a proof that they have too many distinct values, and all
+  others are counted exactly.
 
 Values are carried in three slots: ``lng`` (integer and boolean columns, exact
 64-bit), ``num`` (double columns) and ``txt`` (text columns).
@@ -34,11 +34,9 @@ from codeframe.operators.variables import (
 
 # Most distinct values an unlabelled integer variable may have to be categorical.
 CATEGORY_LIMIT = 100
-# Screening margin on the approximate distinct count.  The screen only decides
-# which variables enter the exact count; at a few hundred values a 5% sketch is
-# far inside this margin.
-SCREEN_LIMIT = 2 * CATEGORY_LIMIT + 50
-SCREEN_RSD = 0.05
+# Values of a variable are hashed to this many bits.  More than CATEGORY_LIMIT bits set
+# prove more than that many distinct values; all other variables are counted exactly.
+SCREEN_BITS = 256
 # Relative standard error of reported approximate distinct counts.
 APPROX_RSD = 0.01
 DISCRETE_KINDS = (INTEGER, DOUBLE, TEXT, BOOLEAN)
@@ -86,6 +84,14 @@ def value_number(lng: Column, num: Column, txt: Column) -> Column:
                       F.when(F.trim(txt).rlike(DECIMAL_PATTERN), F.trim(txt).try_cast("double")))
 
 
+def least_distinct(c: Column) -> Column:
+    """Aggregate: a number of distinct values that ``c`` has at least (values hashed to bits)."""
+    bit = F.pmod(F.xxhash64(c), F.lit(SCREEN_BITS)).cast("int")
+    words = [F.bit_or(F.when(c.isNotNull() & (F.floor(bit / 64) == i), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)))
+             for i in range(SCREEN_BITS // 64)]
+    return sum((F.coalesce(F.bit_count(w), F.lit(0)) for w in words), F.lit(0)).cast("bigint")
+
+
 class SurveyProfile:
     """Statistics and categories of every declared variable of every file.
 
@@ -147,7 +153,7 @@ class SurveyProfile:
         (one row per file and variable), every profile plan reads it several times, and
         cutting its lineage keeps the plans built on it small.
 
-        Columns: n_rows, n_valid, min, max, mean, stdev, all_whole, approx_distinct.
+        Columns: n_rows, n_valid, min, max, mean, stdev, all_whole, least_distinct.
         """
         clean = self.clean()
         aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -168,13 +174,13 @@ class SurveyProfile:
             if k in NUMERIC_KINDS:
                 # Only integer-valued variables are screened: text, boolean and
                 # date variables are categorical only when labelled.
-                aggs.append(F.approx_count_distinct(c, SCREEN_RSD).alias(f"{n}__approx"))
+                aggs.append(least_distinct(c).alias(f"{n}__least"))
         wide = clean.groupBy("file_id").agg(*aggs)
 
         present = set(wide.columns)
         fields = (("n", "BIGINT", "n_valid"), ("min", "DOUBLE", "min"), ("max", "DOUBLE", "max"),
                   ("mean", "DOUBLE", "mean"), ("sd", "DOUBLE", "stdev"), ("whole", "BOOLEAN", "all_whole"),
-                  ("approx", "BIGINT", "approx_distinct"), ("parse", "BIGINT", "n_parse"),
+                  ("least", "BIGINT", "least_distinct"), ("parse", "BIGINT", "n_parse"),
                   ("pwhole", "BOOLEAN", "parse_whole"))
 
         def value(n: str, suffix: str, cast: str) -> str:
@@ -210,17 +216,25 @@ class SurveyProfile:
         has_labels = F.coalesce(F.size("value_labels") > 0, F.lit(False))
         integer_like = (kind == INTEGER) | ((kind == DOUBLE) & F.coalesce(F.col("all_whole"), F.lit(False)))
         integer_like = integer_like & (n_valid > 0)
-        maybe = has_labels | (integer_like & (F.col("approx_distinct") <= SCREEN_LIMIT))
+        maybe = has_labels | (integer_like & (F.col("least_distinct") <= CATEGORY_LIMIT))
         return joined.select(
             "file_id", "name", "position", "label", "storage_type", "display_format", "measure",
             "display_width", "missing_codes", "missing_ranges", "value_labels",
             kind.alias("kind"), n_rows.alias("n_rows"), n_valid.alias("n_valid"),
             (n_rows - n_valid).alias("n_invalid"), "min", "max", "mean", "stdev",
-            F.col("all_whole"), F.col("approx_distinct"), "n_parse", "parse_whole",
+            F.col("all_whole"), F.col("least_distinct"), "n_parse", "parse_whole",
             has_labels.alias("has_labels"), integer_like.alias("integer_like"),
             maybe.alias("maybe_categorical"),
         )
 
+    def fractional(self) -> DataFrame:
+        """(file_id, name) of the double variables that hold a value with a fraction."""
+        names = self.variables.named(DOUBLE)
+        flags = self.clean().groupBy("file_id").agg(*[F.bool_or(q(n) != F.rint(q(n))).alias(n) for n in names])
+        long = flags.select("file_id", F.inline(F.array(*[
+            F.struct(F.lit(n).alias("name"), q(n).alias("fraction")) for n in names])))
+        return long.where("fraction").select("file_id", "name")
+
     # -- value counts ---------------------------------------------------
 
     def value_counts(self, names: list[str] | None = None, only: DataFrame | None = None,
@@ -262,16 +276,13 @@ class SurveyProfile:
         """Per declared variable: exact category decision over screened candidates
         (checkpointed, one row per variable).
 
-        Columns: file_id, name, has_labels, integer_like, n_distinct (exact for
-        candidates, the approximate count otherwise), is_categorical.
+        Columns: file_id, name, has_labels, integer_like, is_categorical.
         """
         distinct = (self.candidate_counts.groupBy("file_id", "name")
                     .agg(F.count(F.lit(1)).alias("n_exact")))
         n_exact = F.coalesce(F.col("n_exact"), F.lit(0))
         out = self.facts.join(distinct, ["file_id", "name"], "left").select(
             "file_id", "name", "has_labels", "integer_like",
-            F.when(F.col("maybe_categorical"), n_exact)
-            .otherwise(F.col("approx_distinct")).cast("bigint").alias("n_distinct"),
             (F.col("has_labels") | (F.col("integer_like") & F.col("maybe_categorical")
                                     & n_exact.between(1, CATEGORY_LIMIT))).alias("is_categorical"),
         )

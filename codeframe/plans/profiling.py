@@ -8,7 +8,7 @@ infinities are null, and copies of records count as rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codeframe.functions.text import DECIMAL_PATTERN, LETTER_PATTERN, LETTERS_PATTERN, TAG_PATTERN
@@ -19,6 +19,7 @@ from codeframe.operators.profile import (
 from codeframe.operators.variables import (
     BOOLEAN, DOUBLE, INTEGER, NUMERIC_KINDS, TEXT, is_code, q,
 )
+from codeframe.session import cut_lineage
 from codeframe.sources.lake import Lake
 
 # Distinct values kept for a variable forced to be categorical.
@@ -83,10 +84,11 @@ def string_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def discrete_variables(p: SurveyProfile) -> DataFrame:
     """Declared variables of discrete type: integer, boolean, text, or whole-valued double."""
-    f = p.facts
-    discrete = (F.col("kind").isin(INTEGER, BOOLEAN, TEXT)
-                | ((F.col("kind") == DOUBLE) & F.coalesce(F.col("all_whole"), F.lit(False))))
-    return f.where(discrete).select("file_id", "name")
+    declared = p.headers.where(p.variables.kind_column(F.col("name")).isin(INTEGER, BOOLEAN, TEXT, DOUBLE))
+    declared = declared.select("file_id", "name").distinct()
+    if not p.variables.named(DOUBLE):
+        return declared
+    return declared.join(p.lookup(p.fractional()), ["file_id", "name"], "left_anti")
 
 
 def frequencies(spark: SparkSession, base: str) -> DataFrame:
@@ -132,16 +134,22 @@ def categorical_profile(spark: SparkSession, base: str) -> DataFrame:
                     ratio.alias("ratio"), rule.alias("is_categorical"))
 
 
+def reads_as_number() -> Column:
+    return F.trim("txt").rlike(DECIMAL_PATTERN)
+
+
+def sort_number(mixed: Column) -> Column:
+    """The number a category sorts by; of text only where number-like and other values mix."""
+    return (F.when(F.col("kind") == TEXT, F.when(mixed & reads_as_number(), F.trim("txt").try_cast("double")))
+            .otherwise(F.coalesce(F.col("lng").cast("double"), F.col("num"))))
+
+
 def numeric_text_mix(cats: DataFrame) -> DataFrame:
     """Adds ``__sort_num``: the number a text category reads as, used first when a
     text variable mixes number-like and other values."""
     w = Window.partitionBy("file_id", "name")
-    reads = F.trim("txt").rlike(DECIMAL_PATTERN)
-    mixed = (F.max(reads.cast("int")).over(w) == 1) & (F.min(reads.cast("int")).over(w) == 0)
-    return cats.withColumn(
-        "__sort_num",
-        F.when(F.col("kind") == TEXT, F.when(mixed & reads, F.trim("txt").try_cast("double")))
-        .otherwise(F.coalesce(F.col("lng").cast("double"), F.col("num"))))
+    reads = reads_as_number().cast("int")
+    return cats.withColumn("__sort_num", sort_number((F.max(reads).over(w) == 1) & (F.min(reads).over(w) == 0)))
 
 
 def native_order(prefix: list | None = None) -> list:
@@ -173,11 +181,14 @@ def top_categories(spark: SparkSession, base: str,
     p = survey_profile(spark, base)
     names = [n for n in forced if n in p.variables.kinds]
     present = p.facts.where(F.col("name").isin(*names)).select("file_id", "name")
-    counts = numeric_text_mix(p.value_counts(names=names, only=present))
+    counts = cut_lineage(p.value_counts(names=names, only=present))
+    mixed = counts.groupBy("file_id", "name").agg(
+        (F.bool_or(reads_as_number()) & ~F.bool_and(reads_as_number())).alias("mixed"))
     rank_w = Window.partitionBy("file_id", "name").orderBy(
         F.col("freq").desc(), F.col("lng").asc_nulls_last(), F.col("num").asc_nulls_last(),
         F.col("txt").asc_nulls_last())
     top = counts.withColumn("__rank", F.row_number().over(rank_w)).where(F.col("__rank") <= limit)
+    top = top.join(mixed, ["file_id", "name"]).withColumn("__sort_num", sort_number(F.col("mixed")))
     ord_w = Window.partitionBy("file_id", "name").orderBy(*native_order())
     return top.withColumn("ord", F.row_number().over(ord_w).cast("int")).select(
         "file_id", "name", "value", "freq", "ord")

@@ -68,6 +68,23 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if fs.exists(_file_system(spark, f"{path}/{n}/_SUCCESS")[1]))
 
 
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        fs.create(hadoop_path).close()
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; an existing target is an error, never replaced."""
+    fs, source_path = _file_system(spark, source)
+    _, target_path = _file_system(spark, target)
+    if fs.exists(target_path):
+        raise FileExistsError(f"{target} exists; choose a new output folder")
+    fs.mkdirs(target_path.getParent())
+    if not fs.rename(source_path, target_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` inside the work folder."""
     return posixpath.join(work_dir(spark), "codeframe", job, uuid.uuid4().hex)
