@@ -3,7 +3,7 @@
 A gear hash rolls over the bytes of a text, and a chunk ends where the hash of the last 16 bytes has its top
 bits clear.  Edges depend on nearby bytes only, so text before a passage does not change the chunks inside it.
 Chunks are compared by digest over the whole corpus; neighbouring chunks that other documents also
-hold are joined to passages, and short ones are left alone.
+hold are joined to passages, and short ones are left alone.  Which copy stays is decided for every chunk by itself.
 """
 
 from __future__ import annotations
@@ -81,23 +81,27 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
-    """Passages of at least ``min_words`` words whose chunks other documents hold too.
+    """Runs of chunks that other documents hold too, of at least ``min_words`` words, split by where each part stays.
 
     Columns doc_id, start and finish (bytes of the UTF-8 text), words, first_doc_id (the smallest doc_id that
-    holds the passage's first chunk) and kept (this document is that one).  Removing the passages that are not kept
-    leaves one copy of each.  Null and empty texts have no chunks; repeats within one document don't count.
+    holds the part's chunks) and kept (these are their first copies).  Removing the parts that are not kept leaves the
+    first copy of every chunk.  Null and empty texts have no chunks; repeats within one document alone don't count.
     """
     chunks = materialize(chunk_documents(docs), "chunks")
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     shared = materialize(shared.where("first_doc_id <> last").drop("last"), "shared_chunks")
-    found = chunks.join(shared, "digest").select("doc_id", "start", "finish", "words", "first_doc_id").distinct()
+    found = chunks.join(shared, "digest").distinct()
+    again = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("start")) > 1
+    found = found.withColumn("kept", (F.col("doc_id") == F.col("first_doc_id")) & ~again)
     order = Window.partitionBy("doc_id").orderBy("start")
-    begins = F.when(F.lag("finish").over(order) == F.col("start"), 0).otherwise(1)
-    passages = found.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(order))
-    joined = passages.groupBy("doc_id", "passage").agg(
+    apart = F.coalesce(F.lag("finish").over(order) != F.col("start"), F.lit(True))
+    turns = apart | (F.lag("first_doc_id").over(order) != F.col("first_doc_id")) | (F.lag("kept").over(order) != F.col("kept"))
+    parts = found.withColumns({"apart": apart.cast("int"), "turns": turns.cast("int")})
+    parts = parts.withColumns({"run": F.sum("apart").over(order), "part": F.sum("turns").over(order)})
+    parts = parts.withColumn("run_words", F.sum("words").over(Window.partitionBy("doc_id", "run")))
+    return parts.where(F.col("run_words") >= min_words).groupBy("doc_id", "part").agg(
         F.min("start").alias("start"), F.max("finish").alias("finish"), F.sum("words").alias("words"),
-        F.min_by("first_doc_id", "start").alias("first_doc_id"))
-    return joined.where(F.col("words") >= min_words).drop("passage").withColumn("kept", F.col("doc_id") == F.col("first_doc_id"))
+        F.min("first_doc_id").alias("first_doc_id"), F.every("kept").alias("kept")).drop("part")
 
 
 def shared_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -198,6 +198,25 @@ def test_inserted_text_does_not_hide_a_passage(spark):
         assert texts[r["doc_id"]].encode()[r["start"]:r["finish"]].decode().strip() in passage
 
 
+def test_one_copy_of_every_shared_chunk_stays(spark):
+    rng = np.random.default_rng(4)
+
+    def prose(n):
+        return " ".join("".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(3, 9))) for _ in range(n)) + " "
+
+    opening, article = prose(80), prose(200)
+    texts = [opening + prose(50), opening + article, opening + article, prose(60) + article + prose(30) + article]
+    left = [t.encode() for t in texts]
+    for r in sorted(chunks.repeated_passages(docs(spark, texts)).collect(), key=lambda r: -r["start"]):
+        if not r["kept"]:
+            text = left[r["doc_id"]]
+            left[r["doc_id"]] = text[:r["start"]] + text[r["finish"]:]
+    rest = b"|".join(left).decode()
+    for passage in (opening, article):
+        counts = [rest.count(w) for w in passage.split()[20:-20] if len(w) > 6]
+        assert set(counts) == {1}
+
+
 def test_gear_hash_matches_the_rolling_rule():
     data = np.frombuffer(bytes(range(256)) * 2, np.uint8)
     h, want = 0, []
