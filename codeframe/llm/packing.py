@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeframe.llm.tables import materialize, read_table
@@ -85,26 +86,33 @@ class WordTokens:
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def token_pieces(docs: DataFrame, definition: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
-    """Cut every document's ids (and the closing id) into pieces of at most ``window``.  A null text is empty."""
+def token_pieces(docs: DataFrame, definition: str, window: int = WINDOW, end_id: int = END_ID,
+                 order: dict[str, Column] | None = None) -> DataFrame:
+    """Cut every document's ids (and the closing id) into pieces of at most ``window``.  A null text is empty.
+
+    ``order`` names columns that each piece takes over from its document, for ``pack`` to go by.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
         words = WordTokens(definition)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            rows, of = [], []
+            for i, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()))):
                 ids = words.ids(text.as_py() or b"") + end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[4 * start:4 * (start + window)]
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
+                    of.append(i)
             columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            taken = [c.take(pa.array(of, pa.int64())) for c in batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns], *taken],
+                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *batch.schema.names[2:]])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    return rows.mapInArrow(cut, PIECES)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"),
+                       *[c.alias(name) for name, c in (order or {}).items()])
+    return rows.mapInArrow(cut, ", ".join([PIECES, *[f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[2:]]]))
 
 
 class FillLevels:
@@ -140,11 +148,12 @@ class FillLevels:
         return sequence, level
 
 
-def pack(pieces: DataFrame, window: int = WINDOW, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+def pack(pieces: DataFrame, window: int = WINDOW, pieces_per_task: int = PIECES_PER_TASK, order: Sequence[str] = ()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (columns of ``token_pieces``).
 
-    ``pieces`` is read twice and should be a written table.  Pieces are dealt to tasks by hash and sorted,
-    so a task that runs again places them alike.
+    ``pieces`` is read more than once and should be a written table.  Each task places a contiguous range of pieces in the
+    order of the columns ``order``, so texts set apart there stay apart; without any, pieces are dealt by hash.  They are
+    sorted in either case, so a task that runs again places them alike.
     """
     tasks = max(1, -(-pieces.count() // pieces_per_task))
 
@@ -153,10 +162,14 @@ def pack(pieces: DataFrame, window: int = WINDOW, pieces_per_task: int = PIECES_
         for batch in batches:
             spots = [levels.place(n) for n in batch.column("length").to_pylist()]
             columns = zip(*spots) if spots else [[], []]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c, pa.int64()) for c in columns]],
-                                             [*batch.schema.names, "sequence_id", "offset"])
-
-    dealt = pieces.repartition(tasks, "doc_id", "start").sortWithinPartitions(F.xxhash64("doc_id", "start"), "doc_id", "start")
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], *[pa.array(c, pa.int64()) for c in columns]],
+                                             [*batch.schema.names[:5], "sequence_id", "offset"])
+
+    keys = [*order, "doc_id", "start"]
+    if order:
+        dealt = pieces.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    else:
+        dealt = pieces.repartition(tasks, *keys).sortWithinPartitions(F.xxhash64(*keys), *keys)
     return dealt.mapInArrow(placed, PIECES + ", sequence_id long, offset long")
 
 

@@ -47,8 +47,10 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training windows."""
-    return packing.pack(materialize(packing.token_pieces(docs, packing.tokenizer_definition()), "pieces"))
+    """Where each piece of each document lies in the training windows, filled in the order the documents are stored in."""
+    stored = {"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")}
+    pieces = materialize(packing.token_pieces(docs, packing.tokenizer_definition(), order=stored), "pieces")
+    return packing.pack(pieces, order=list(stored))
 
 
 STAGES = [

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from codeframe.llm import chunks, components, mixing, packing, pii, quality, secrets, sharding, simhash, vectors, warc
 from codeframe.llm.tables import materialize
 
@@ -143,6 +144,18 @@ def test_packing_places_every_token_once(spark):
     assert empty["ids_crc32"] == zlib.crc32(np.array([2], "<u4").tobytes())
 
 
+def test_packing_keeps_the_stored_order(spark):
+    rng = np.random.default_rng(6)
+    texts = {i: PROSE * int(n) for i, n in enumerate(rng.integers(5, 60, 300))}
+    rows = [(i, texts[i]) for _ in range(2) for i in rng.permutation(300).tolist()]
+    stored = materialize(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "mixed")
+    packed = [r.asDict() for r in corpus_pipeline.pack_windows(spark, stored, "").collect()]
+    assert list(packed[0]) == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert sorted(r["doc_id"] for r in packed if r["start"] == 0) == sorted(i for i, _ in rows)
+    windows = [(r["doc_id"], r["sequence_id"]) for r in packed if r["start"] == 0]
+    assert len(windows) - len(set(windows)) <= 15
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/x y", "<p>é</p>"), (2, None, None), (3, "u", ""), (4, "u", "WARC/1.1\r\n\r\n0\r\n\r\n"),
              (5, "u", "long é" * 30_000), (6, "u", "<p>é</p>")]
