@@ -2,8 +2,8 @@
 
 Four validated patterns always count.  Besides, broad generators propose anything shaped like a handle
 or a long number.  Gradient-boosted trees learn from the proposals themselves which ones look like validated
-findings, by their format and the text around them, and thresholds calibrated on held-out proposals select
-the further spans to redact.
+findings, by their format and the text around them, and thresholds calibrated on all proposals that the trees
+were not fitted on select the further spans to redact.
 """
 
 from __future__ import annotations
@@ -108,26 +108,34 @@ def _overlaps(a: Column, b: Column) -> Column:
 def select_proposals(proposals: DataFrame, train_rows: int = TRAIN_ROWS) -> DataFrame | None:
     """The proposals to redact besides the validated spans, or None if nothing can be learned.
 
-    ``proposals`` has ``known`` (overlaps a validated span) and the columns of a span.  The trees are fitted
-    on at most ``train_rows`` proposals in hash order; as many others set, for each generator, the lowest
-    threshold at which ``MIN_PRECISION`` of the accepted ones are known.
+    ``proposals`` has ``known`` (overlaps a validated span) and the columns of a span, and should be a written table.
+    The trees are fitted on at most ``train_rows`` proposals, in hash order and as many of each generator, known and not,
+    as there are up to a quarter of that.  All others set, for each generator, the lowest threshold at which
+    ``MIN_PRECISION`` of the accepted ones are known.
     """
     features = _features()
-    rows = proposals.withColumns({f: c.cast("double") for f, c in features.items()}).withColumn("label", F.col("known").cast("double"))
-    order = F.xxhash64("doc_id", "start", "kind")
-    sample = materialize(rows.orderBy(order, "doc_id", "start").limit(2 * train_rows)
-                         .select("kind", "label", *features, F.pmod(F.xxhash64("value", "left"), F.lit(2)).alias("part")), "sample")
-    fit = sample.where("part = 0")
+
+    def measured(df: DataFrame) -> DataFrame:
+        return df.withColumns({f: c.cast("double") for f, c in features.items()})
+
+    # Equal proposals have the same mark, so none is both fitted on and counted; half of the marks are never fitted on.
+    marked = proposals.withColumn("mark", F.xxhash64("value", "left"))
+    pool, order = marked.where("pmod(mark, 2) = 0"), F.xxhash64("doc_id", "start", "kind")
+    groups = [(F.col("kind") == k) & (F.col("known") == known) for k in PROPOSED for known in (True, False)]
+    picked = [pool.where(g).orderBy(order, "doc_id", "start").limit(train_rows // len(groups)) for g in groups]
+    fit = measured(reduce(DataFrame.unionAll, picked)).select("mark", F.col("known").cast("double").alias("label"), *features)
+    fit = materialize(fit, "sample")
     if fit.select("label").distinct().count() < 2:
         return None
     vector = VectorAssembler(inputCols=list(features), outputCol="features")
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, checkpointInterval=-1).fit(vector.transform(fit.coalesce(1)))
     model = PipelineModel([vector, trees])
 
-    def scored(df: DataFrame) -> DataFrame:
-        return model.transform(df).withColumn("score", F.floor(vector_to_array("probability")[1] * 100).cast("int"))
-
-    held = scored(sample.where("part = 1")).groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    score = F.floor(vector_to_array("probability")[1] * 100).cast("int")
+    scored = materialize(model.transform(measured(marked)).select("doc_id", "start", "rank", "finish", "kind", "known", "mark",
+                                                      score.alias("score")), "scored")
+    held = scored.join(F.broadcast(fit.select("mark").distinct()), "mark", "left_anti")
+    held = held.groupBy("kind", "score").agg(F.sum(F.col("known").cast("long")).alias("right"), F.count("*").alias("n"))
     limits, sums = {}, {}
     for r in sorted(held.collect(), key=lambda r: -r["score"]):
         right, n = sums.get(r["kind"], (0, 0))
@@ -135,7 +143,7 @@ def select_proposals(proposals: DataFrame, train_rows: int = TRAIN_ROWS) -> Data
         if right >= MIN_PRECISION * n:
             limits[r["kind"]] = r["score"]
     accepted = reduce(lambda a, b: a | b, [(F.col("kind") == k) & (F.col("score") >= s) for k, s in limits.items()], F.lit(False))
-    return scored(rows.where("not known")).where(accepted).select("doc_id", "start", "rank", "finish", "kind")
+    return scored.where("not known").where(accepted).select("doc_id", "start", "rank", "finish", "kind")
 
 
 SPANS = "array<struct<start:bigint,rank:int,finish:bigint,kind:string>>"

@@ -277,6 +277,17 @@ def test_personal_data_positions_and_redaction(spark):
     assert spark.range(1).select(pii.redact(F.lit("abcdefg"), spans)).first()[0] == "ab[ip]fg"
 
 
+def test_rare_kinds_of_personal_data_get_a_threshold(spark):
+    numbers = """select id as doc_id, id % 2 = 0 as known, 'number' as kind, 5 as rank,
+                 concat(if(id % 2 = 0, '+', ''), 5550000000 + id) as value from range(20000)"""
+    handles = """select id as doc_id, id % 100 > 0 as known, 'handle' as kind, 4 as rank,
+                 concat('user', 1000 + id, '@site.org') as value from range(20000, 20200)"""
+    spans = spark.sql(f"{numbers} union all {handles}").selectExpr(
+        "doc_id", "known", "0L as start", "rank", "20L as finish", "kind", "value", "'by ' as left", "' on' as right")
+    chosen = pii.select_proposals(materialize(spans, "proposals"), train_rows=40).collect()
+    assert {(r["doc_id"], r["kind"]) for r in chosen} == {(20_000, "handle"), (20_100, "handle")}
+
+
 def test_secret_filter_learns_from_labelled_findings(spark):
     rng = np.random.default_rng(2)
     rows = []
