@@ -14,10 +14,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeframe.llm.spans import find_spans, no_spans
+from codeframe.llm.spans import CONTEXT, find_spans, no_spans
 from codeframe.llm.tables import materialize
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+# An equals sign belongs to a candidate only as padding at its end; elsewhere it parts a name from its value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}+(?![A-Za-z0-9+/_-]))?+"
 TRAIN_ROWS = 10_000
 TREES = 30
 DEPTH = 6
@@ -76,6 +77,19 @@ def train_filter(findings: DataFrame, train_rows: int = TRAIN_ROWS) -> PipelineM
     return PipelineModel([vector, forest.fit(vector.transform(rows.coalesce(1)))])
 
 
+def _with_names(spans: Column) -> Column:
+    """Spans whose left context goes on into the candidate before, which may be the name that a value is assigned to."""
+    def longer(found: Column) -> Column:
+        def left(s: Column, i: Column) -> Column:
+            before = F.get(found, i - 1)
+            touches = before["finish"] + F.char_length(s["left"]) == s["start"]
+            return F.when(touches, F.right(F.concat(before["value"], s["left"]), F.lit(CONTEXT))).otherwise(s["left"])
+
+        return F.transform(found, lambda s, i: s.withField("left", left(s, i)))
+
+    return F.transform(F.array(spans), longer)[0]
+
+
 def scan(docs: DataFrame, model: PipelineModel | None, key: str = "doc_id", text: str = "text",
          path: str = "source", min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Every candidate of every text with the forest's verdict.
@@ -86,7 +100,7 @@ def scan(docs: DataFrame, model: PipelineModel | None, key: str = "doc_id", text
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     spans = F.when(body.rlike("[0-9]"), find_spans(body, CANDIDATE)).otherwise(no_spans())
-    found = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{path}`").alias("path"), F.explode(spans).alias("s"))
+    found = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{path}`").alias("path"), F.explode(_with_names(spans)).alias("s"))
     found = found.select("doc_id", "path", "s.*")
     if model is None:
         scored = found.withColumn("probability", F.lit(None).cast("double"))

@@ -288,6 +288,14 @@ def test_rare_kinds_of_personal_data_get_a_threshold(spark):
     assert {(r["doc_id"], r["kind"]) for r in chosen} == {(20_000, "handle"), (20_100, "handle")}
 
 
+def test_names_are_not_part_of_secret_candidates(spark):
+    key = "0a1b2c3d4e" * 4  # made up
+    texts = [f"token={key} x", f"API_KEY={key}==", f"see /a?token={key}&b=1", f"SERVICE_ACCESS_TOKEN_2={key}"]
+    found = secrets.scan(docs(spark, texts), None).collect()
+    assert [sorted(texts[r["doc_id"]][r["start"]:r["finish"]] for r in found if r["doc_id"] == i) for i in range(4)] == [
+        [key], [key + "=="], [key], [key, "SERVICE_ACCESS_TOKEN_2"]]
+
+
 def test_secret_filter_learns_from_labelled_findings(spark):
     rng = np.random.default_rng(2)
     rows = []
