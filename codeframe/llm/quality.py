@@ -1,6 +1,6 @@
 """Line-first cleaning of documents.
 
-Every line is judged by itself: too many marks or symbols, rows of navigation items, boilerplate phrases,
+Every line is judged by itself: too many marks or symbols, rows of navigation items, mostly boilerplate phrases,
 or long stretches without any punctuation.  Failing lines are removed, and a document that loses too much
 of its text, or that is too short or repeats itself too much, is rejected as a whole.
 """
@@ -21,8 +21,9 @@ MAX_REPEATED_PERCENT = 20
 MAX_MARKS_PER_WORD = 0.3
 MIN_UNPUNCTUATED_WORDS = 40
 MIN_KEPT_SHARE = 0.5
+MIN_BOILERPLATE_SHARE = 0.2
 
-# Phrases of page furniture that no running text needs.
+# Phrases of page furniture.  Running text may mention one, so a line fails only if they make up much of its words.
 BOILERPLATE = ("all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy",
                "accept cookies", "uses cookies", "enable javascript", "click here to", "sign up for our newsletter",
                "skip to content", "lorem ipsum", "powered by wordpress")
@@ -34,8 +35,12 @@ def line_passes(line: Column) -> Column:
     marks = F.regexp_count(line, F.lit(r"[!?#*$%&<>]++"))
     items = F.regexp_count(line, F.lit(r"[|»•·]"))
     bare = (words >= MIN_UNPUNCTUATED_WORDS) & ~line.rlike(r"[.,;:!?…。、，！？؟،।]")
+    lower = F.lower(line)
+    furniture = F.when(lower.rlike("|".join(BOILERPLATE)), sum(
+        n * F.regexp_count(lower, F.lit("|".join(p for p in BOILERPLATE if len(p.split()) == n)))
+        for n in sorted({len(p.split()) for p in BOILERPLATE}))).otherwise(0)
     return ~((marks > words * MAX_MARKS_PER_WORD) | ((items >= 3) & (items > words * MAX_MARKS_PER_WORD)) | bare
-             | F.lower(line).rlike("|".join(BOILERPLATE)))
+             | ((furniture > 0) & (furniture >= words * MIN_BOILERPLATE_SHARE)))
 
 
 def judge(docs: DataFrame, text: str = "text", name: str = "judged") -> DataFrame:

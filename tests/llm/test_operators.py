@@ -253,6 +253,13 @@ def test_quality_measures(spark):
     assert rows[6]["kept"] and rows[6]["clean_text"] == PROSE + "\n" and rows[4]["n_dup_lines"] == 1
 
 
+def test_running_text_may_mention_a_boilerplate_phrase(spark):
+    texts = [PROSE + "The court read the privacy policy and the terms of use aloud, and then went on. " + "It was late, as ever. " * 3,
+             PROSE + "\nMade by Us. All rights reserved.", PROSE + "\nPrivacy Policy, Terms of Use"]
+    clean = {r["doc_id"]: r["judged"]["clean_text"] for r in quality.judge(docs(spark, texts)).collect()}
+    assert clean == {0: texts[0], 1: PROSE, 2: PROSE}
+
+
 def test_mixing_reads_all_and_respects_the_limit(spark):
     rows = [(i, "big" if i < 300 else None if i < 320 else "small", 10 if i else 0) for i in range(340)]
     table = materialize(spark.createDataFrame(rows, "doc_id long, source string, tokens long"), "mix")
