@@ -14,7 +14,7 @@ SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # An optional minus followed by ASCII digits only.
 MINUS_INTEGER_PATTERN = r"^-?[0-9]+$"
 # Digits, a point and only zeros after it, as in "18.0".
-ZERO_FRACTION_PATTERN = r"^-?[0-9]+\.0+$"
+ZERO_FRACTION_PATTERN = r"^[0-9]+\.0+$"
 # A tagged missing value: exactly one lower-case letter.
 TAG_PATTERN = r"^[a-z]$"
 # A single letter of either case.
@@ -55,12 +55,31 @@ def whole_number_text(d: Column) -> Column:
     return F.when(d.isNull(), None).when(whole, d.cast("bigint").cast("string")).otherwise(d.cast("string"))
 
 
+def plain_number(x: Column) -> Column:
+    """The shortest decimal that reads back as the same double, without exponent or trailing zeros."""
+    text = x.cast("string")
+    size = F.regexp_replace(text, "^-", "")
+    digits = F.regexp_replace(F.substring_index(size, "E", 1), r"\.", "")
+    power = F.substring_index(size, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, F.greatest(power + 1, F.char_length(digits)), F.lit("0"))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."), F.substring(whole, power + 2, F.char_length(whole)))
+    shifted = F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.when(power < 0, small).otherwise(large))
+    d = F.when(text.contains("E"), shifted).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(d, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+
+
+def whole_digits(c: Column) -> Column:
+    """Text that is a sign and digits as a plain integer of any length: '+007' -> '7', '-0' -> '0'."""
+    whole = F.regexp_replace(F.regexp_replace(c, r"^\+", ""), r"^(-?)0+(?=[0-9])", "$1")
+    return F.when(whole == "-0", "0").otherwise(whole)
+
+
 def render_integer_like(c: Column) -> Column:
-    """For CSV output: '007' -> '7', '-0' -> '0', '18.0' -> '18'; other text unchanged."""
+    """For CSV output: '007' -> '7', '-0' -> '0', '18.0' -> '18'; other text, '-18.0' too, unchanged."""
     plain = c.rlike(MINUS_INTEGER_PATTERN)
     zero_fraction = c.rlike(ZERO_FRACTION_PATTERN)
-    whole = F.regexp_replace(F.regexp_replace(c, r"\.0+$", ""), r"^(-?)0+(?=[0-9])", "$1")
-    return F.when(plain | zero_fraction, F.when(whole == "-0", "0").otherwise(whole)).otherwise(c)
+    return F.when(plain | zero_fraction, whole_digits(F.regexp_replace(c, r"\.0+$", ""))).otherwise(c)
 
 
 def is_tag(c: Column) -> Column:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from codeframe.functions.geo import plain_number
+from codeframe.functions.text import plain_number
 from codeframe.functions.text import render_integer_like
 from codeframe.operators.catalog import CatalogTable
 from codeframe.sources.csv_lines import decode, split_raw
