@@ -71,8 +71,7 @@ def plain_number(x: Column) -> Column:
 
 def whole_digits(c: Column) -> Column:
     """Text that is a sign and digits as a plain integer of any length: '+007' -> '7', '-0' -> '0'."""
-    whole = F.regexp_replace(F.regexp_replace(c, r"^\+", ""), r"^(-?)0+(?=[0-9])", "$1")
-    return F.when(whole == "-0", "0").otherwise(whole)
+    return F.regexp_replace(c, r"^(?:\+|-(?=0+$))?(-?)0*(?=[0-9])", "$1")
 
 
 def render_integer_like(c: Column) -> Column:

@@ -182,7 +182,7 @@ FROM survey_records r LEFT JOIN {_CODES} c USING (file_id)"""
 
 def _render(n: str) -> str:
     return (f"CASE WHEN regexp_full_match(r.{n}, '-?[0-9]+') THEN TRY_CAST(r.{n} AS DECIMAL(38,0))::VARCHAR "
-            f"WHEN regexp_full_match(r.{n}, '-?[0-9]+\\.0+') "
+            f"WHEN regexp_full_match(r.{n}, '[0-9]+\\.0+') "
             f"THEN TRY_CAST(regexp_extract(r.{n}, '^(-?[0-9]+)', 1) AS DECIMAL(38,0))::VARCHAR ELSE r.{n} END")
 
 

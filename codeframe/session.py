@@ -74,12 +74,15 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
         fs.create(hadoop_path).close()
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder; an existing target is an error, never replaced."""
+def move_folder(spark: SparkSession, source: str, target: str, replaced: str) -> None:
+    """Rename a folder.  What lies at ``target`` already is not deleted but moved into the folder ``replaced``."""
     fs, source_path = _file_system(spark, source)
     _, target_path = _file_system(spark, target)
     if fs.exists(target_path):
-        raise FileExistsError(f"{target} exists; choose a new output folder")
+        _, old_path = _file_system(spark, posixpath.join(replaced, uuid.uuid4().hex))
+        fs.mkdirs(old_path.getParent())
+        if not fs.rename(target_path, old_path):
+            raise OSError(f"cannot move {target} to {old_path}")
     fs.mkdirs(target_path.getParent())
     if not fs.rename(source_path, target_path):
         raise OSError(f"cannot move {source} to {target}")
