@@ -15,9 +15,11 @@ from codeframe.llm.tables import materialize, one_row_per_id, read_table
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
-    judged = materialize(quality.judge(docs, name="judged_text"), "judged").where("judged_text.kept")
-    text = F.col("judged_text.clean_text")
-    return judged.withColumns({"text": text, "n_chars": F.char_length(text).cast("long")}).select(*docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    judged = quality.judge(docs.select(others, "text")).select("others", "judged.kept", F.col("judged.clean_text").alias("text"))
+    kept = materialize(judged, "judged").where("kept")
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return kept.select(*[new.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
