@@ -288,12 +288,6 @@ class SurveyProfile:
         )
         return cut_lineage(out)
 
-    @cached_property
-    def exact_distinct(self) -> DataFrame:
-        """(file_id, name, n_distinct): exact distinct counts of every countable variable."""
-        counts = self.value_counts(names=self.variables.named(*COUNTABLE_KINDS))
-        return counts.groupBy("file_id", "name").agg(F.count(F.lit(1)).alias("n_distinct"))
-
     def approx_distinct(self, rsd: float = APPROX_RSD) -> DataFrame:
         """(file_id, name, approx_distinct) of every countable variable, one sketch per variable."""
         names = self.variables.named(*COUNTABLE_KINDS)

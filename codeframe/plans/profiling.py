@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codeframe.functions.text import DECIMAL_PATTERN, LETTER_PATTERN, LETTERS_PATTERN, TAG_PATTERN
-from codeframe.operators.labels import attach_labels, label_entries
+from codeframe.operators.labels import attach_labels, category_key, label_entries
 from codeframe.operators.profile import (
-    CATEGORY_LIMIT, DISCRETE_KINDS, SurveyProfile,
+    CATEGORY_LIMIT, COUNTABLE_KINDS, DISCRETE_KINDS, SurveyProfile,
 )
 from codeframe.operators.variables import (
     BOOLEAN, DOUBLE, INTEGER, NUMERIC_KINDS, TEXT, is_code, q,
@@ -98,13 +98,27 @@ def frequencies(spark: SparkSession, base: str) -> DataFrame:
     return counts.select("file_id", "name", "value", "freq")
 
 
+def counted_variables(p: SurveyProfile) -> DataFrame:
+    """Per declared variable: kind, has_labels, n_distinct, min, max, and whether it holds whole numbers only.
+
+    All of it comes from the counts of distinct values, so the records are read once.
+    """
+    counts = p.value_counts(names=p.variables.named(*COUNTABLE_KINDS))
+    number = F.coalesce("num", F.when(F.col("kind") == INTEGER, F.col("lng").cast("double")))
+    found = counts.groupBy("file_id", "name").agg(
+        F.count(F.lit(1)).alias("n_distinct"), F.min(number).alias("min"), F.max(number).alias("max"),
+        F.coalesce(F.bool_and(number == F.rint(number)), F.lit(False)).alias("integer_like"))
+    declared = p.headers.select("file_id", "name", F.coalesce(F.size("value_labels") > 0, F.lit(False)).alias("has_labels"),
+                                p.variables.kind_column(F.col("name")).alias("kind"))
+    return declared.join(found, ["file_id", "name"], "left").withColumns({
+        "n_distinct": F.coalesce("n_distinct", F.lit(0)).cast("bigint"), "integer_like": F.coalesce("integer_like", F.lit(False))})
+
+
 def detect_categorical(spark: SparkSession, base: str) -> DataFrame:
     """Categorical when labelled, or integer-valued with 1 to 100 distinct values (exact)."""
-    p = survey_profile(spark, base)
-    f = p.facts.join(p.exact_distinct, ["file_id", "name"], "left")
-    n = F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint")
-    return f.select(
-        "file_id", "name", "has_labels", "integer_like", n.alias("n_distinct"),
+    n = F.col("n_distinct")
+    return counted_variables(survey_profile(spark, base)).select(
+        "file_id", "name", "has_labels", "integer_like", n,
         (F.col("has_labels") | (F.col("integer_like") & n.between(1, CATEGORY_LIMIT))).alias("is_categorical"))
 
 
@@ -118,13 +132,13 @@ PROFILE_RANGE_LIMIT = 20
 def categorical_profile(spark: SparkSession, base: str) -> DataFrame:
     """Distinct count, distinct ratio and row count per variable, with the second heuristic."""
     p = survey_profile(spark, base)
-    f = p.facts.join(p.exact_distinct, ["file_id", "name"], "left")
-    n = F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint")
+    rows = p.records.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    f = counted_variables(p).join(p.lookup(rows), "file_id", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint"))
+    n = F.col("n_distinct")
     ratio = F.try_divide(n.cast("double"), F.col("n_rows").cast("double"))
     ratio = F.when(F.col("n_rows") > 0, ratio)
     numeric = F.col("kind").isin(*NUMERIC_KINDS)
-    whole = F.coalesce(F.col("all_whole"), F.lit(False)) & F.col("min").isNotNull()
-    small_range = whole & ((F.col("max") - F.col("min")) <= PROFILE_RANGE_LIMIT)
+    small_range = F.col("integer_like") & ((F.col("max") - F.col("min")) <= PROFILE_RANGE_LIMIT)
     rule = (F.when(F.col("has_labels"), True)
             .when(F.col("kind") == TEXT, n <= PROFILE_DISTINCT_LIMIT)
             .when(numeric, (n <= PROFILE_DISTINCT_LIMIT)
@@ -272,19 +286,12 @@ def value_label_table(spark: SparkSession, base: str) -> DataFrame:
     p = SurveyProfile(lake.survey_records, headers, apply_codes=False)
     labelled = headers.where(F.size("value_labels") > 0).select("file_id", "name")
     counts = p.value_counts(names=p.variables.named(*DISCRETE_KINDS), only=labelled)
-    entries = label_entries(headers)
-    kind = p.variables.kind_column(F.col("e.name"))
-    num = F.coalesce(F.col("c.lng").cast("double"), F.col("c.num"))
-    numeric = kind.isin(INTEGER, DOUBLE, BOOLEAN)
-    joined = entries.alias("e").join(
-        counts.alias("c"),
-        (F.col("e.file_id") == F.col("c.file_id")) & (F.col("e.name") == F.col("c.name"))
-        & ((numeric & (F.col("e.code_num") == num)) | ((kind == TEXT) & (F.col("e.code") == F.col("c.txt")))),
-        "left",
-    )
-    return joined.groupBy("e.file_id", "e.name", "e.ord", "e.code", "e.label").agg(
-        F.max(F.col("c.freq").isNotNull()).alias("observed")
-    ).select("file_id", "name", "ord", "code", "label", "observed")
+    seen = counts.select("file_id", "name", category_key(F.col("kind"), F.coalesce(F.col("lng").cast("double"), F.col("num")), F.col("txt"))
+                         .alias("key")).distinct().withColumn("seen", F.lit(True))
+    kind = p.variables.kind_column(F.col("name"))
+    entries = label_entries(headers).withColumn("key", category_key(kind, F.col("code_num"), F.col("code")))
+    return entries.join(seen, ["file_id", "name", "key"], "left").select(
+        "file_id", "name", "ord", "code", "label", F.coalesce("seen", F.lit(False)).alias("observed"))
 
 
 def tagged_missing_summary(spark: SparkSession, base: str) -> DataFrame:
