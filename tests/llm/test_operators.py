@@ -178,16 +178,51 @@ def test_broken_chunks_are_noticed():
 
 
 @pytest.mark.parametrize("cell_rows", [20, 2_000])
-def test_vector_links_match_brute_force(spark, cell_rows, monkeypatch):
+def test_vector_links_match_brute_force(spark, cell_rows):
     rng = np.random.default_rng(5)
     base = np.repeat(rng.normal(size=(30, 16)), 10, axis=0)
     x = base + rng.normal(size=base.shape) * 0.08
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-    rows = [(i, 1, v.tolist()) for i, v in enumerate(x)]
+    rows = [(i, 1 + i % 3, v.tolist()) for i, v in enumerate(x)]
     table = materialize(spark.createDataFrame(rows, "id long, copies long, embedding array<double>"), "v")
-    want = {(i, j) for i, j in np.argwhere(unit @ unit.T >= 0.95).tolist() if i < j}
-    found = {(r["a"], r["b"]) for r in vectors.close_vectors(table, cell_rows=cell_rows).collect()}
-    assert found <= want and len(found) >= 0.98 * len(want)
+    close = (unit @ unit.T >= 0.95) & ~np.eye(len(x), dtype=bool)
+    want = close @ np.array([c for _, c, _ in rows])
+    parts = vectors.count_links(table, cell_rows=cell_rows).collect()
+    got = np.zeros(len(x), int)
+    for r in parts:
+        got[r["id"]] += r["n"]
+        assert r["id"] // 10 == r["root"] // 10
+    assert (got <= want).all() and got.sum() >= 0.98 * want.sum()
+
+
+@pytest.mark.parametrize("cell_rows", [300, 2_000])
+def test_links_of_one_large_group_are_counted_without_listing_them(spark, cell_rows):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=24) + rng.normal(size=(1_500, 24)) * 0.05
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = materialize(spark.createDataFrame(rows, "id long, embedding array<float>").selectExpr("id", "1L copies", "embedding"), "v")
+    parts = materialize(vectors.count_links(table, cell_rows=cell_rows), "parts")
+    assert {r[0] for r in parts.groupBy("id").agg({"n": "sum"}).select("sum(n)").distinct().collect()} == {1_499}
+    assert parts.count() < 100 * len(x)
+    groups = components.connected_components(parts, "id", "root")
+    assert groups.where("component = 0").count() == len(x)
+
+
+def test_cells_get_finer_as_the_table_grows():
+    rng = np.random.default_rng(8)
+
+    def met(n):
+        units = rng.normal(size=(n, 32))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        tables, scale = vectors.settings(n)
+        at, total = vectors.cells(units, tables, scale), 0
+        for t in range(tables):
+            own, counts = np.unique(at[:, t, 0], return_counts=True)
+            place = np.minimum(np.searchsorted(own, at[:, t]), len(own) - 1)
+            total += (counts[place] * (own[place] == at[:, t])).sum() - n
+        return total / n
+
+    assert met(100_000) < 2 * met(10_000) + 1
 
 
 def test_odd_vectors_are_alone_and_copies_count(spark):
