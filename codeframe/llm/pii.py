@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeframe.llm.spans import find_spans, no_spans
+from codeframe.llm.spans import find_spans, in_blocks, no_spans
 from codeframe.llm.tables import materialize, read_table
 
 # A match may start where the last one ended, or where no character of its first part precedes it; the
@@ -172,15 +172,23 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in square brackets; overlapping spans become one."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    none = F.array().cast("array<string>").alias("parts")
 
     def add(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"].cast("int") + 1, (s["start"] - done["at"]).cast("int"))
+        gap = F.substring(done["text"], (done["at"] - done["origin"]).cast("int") + 1, (s["start"] - done["at"]).cast("int"))
         new = F.concat(done["parts"], F.array(gap, F.concat(F.lit("["), s["kind"], F.lit("]"))))
-        return F.struct(F.greatest(done["at"], s["finish"]).alias("at"),
+        return F.struct(F.greatest(done["at"], s["finish"]).alias("at"), done["origin"].alias("origin"), done["text"].alias("text"),
                         F.when(s["start"] >= done["at"], new).otherwise(done["parts"]).alias("parts"))
 
-    return F.aggregate(spans, start, add, lambda done: F.concat(
+    def add_block(done: Column, block: Column) -> Column:
+        # Finding a place means counting from the start of the text, so each block looks at its own part only.
+        size = F.array_max(F.transform(block, lambda s: s["finish"])) - done["at"]
+        part = F.coalesce(F.substring(text, done["at"].cast("int") + 1, size.cast("int")), F.lit(""))
+        start = F.struct(done["at"].alias("at"), done["at"].alias("origin"), part.alias("text"), none)
+        return F.aggregate(block, start, add, lambda b: F.struct(
+            b["at"].alias("at"), F.concat(done["parts"], F.array(F.array_join(b["parts"], ""))).alias("parts")))
+
+    return F.aggregate(in_blocks(spans), F.struct(F.lit(0).cast("long").alias("at"), none), add_block, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(text, done["at"].cast("int") + 1, F.lit(2**31 - 1))))
 
 

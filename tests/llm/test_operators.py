@@ -13,9 +13,11 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from codeframe.llm import chunks, components, mixing, packing, pii, quality, secrets, sharding, simhash, vectors, warc
+from codeframe.llm.spans import find_spans
 from codeframe.llm.tables import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -314,11 +316,24 @@ def test_personal_data_positions_and_redaction(spark):
     listed = {i: [(s["kind"], texts[i][s["start"]:s["finish"]]) for s in r["base"]] for i, r in found.items()}
     assert listed == {0: [], 1: [("email", "a@b.com"), ("email", "_x@y.org"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8")],
                       2: [("card", "4111 1111 1111 1111")], 3: [("phone", "+1 (202) 555-0101")], 4: []}
-    from pyspark.sql import functions as F
     spans = F.expr("array(struct(2L as start, 4L as finish, 'ip' as kind), struct(3L as start, 5L as finish, 'x' as kind))")
     assert spark.range(1).select(pii.redact(F.lit("abcdefg"), spans)).first()[0] == "ab[ip]fg"
 
 
+def test_texts_with_very_many_addresses(spark):
+    """Time grows with the matches, not with their square."""
+    text = " ".join(f"é{i} a{i}@b.org," for i in range(50_000))
+    rows = materialize(spark.createDataFrame([(text,), ("none",), (None,)], "text string"), "addresses")
+    found = materialize(rows.select("text", find_spans(F.col("text"), pii.EMAIL).alias("spans")), "addresses")
+    want = [(m.start(), m.end(), m.group()) for m in re.finditer(r"a[0-9]+@b\.org", text)]
+    got = {r["text"]: r["spans"] for r in found.collect()}
+    assert [(s["start"], s["finish"], s["value"]) for s in got[text]] == want
+    assert got["none"] == [] and got[None] is None
+    named = F.transform("spans", lambda s: s.withField("kind", F.lit("email")))
+    clean = {r["text"]: r["clean"] for r in found.select("text", pii.redact(F.col("text"), named).alias("clean")).collect()}
+    assert clean[text] == re.sub(r"a[0-9]+@b\.org", "[email]", text) and clean["none"] == "none"
+
+
 def test_rare_kinds_of_personal_data_get_a_threshold(spark):
     numbers = """select id as doc_id, id % 2 = 0 as known, 'number' as kind, 5 as rank,
                  concat(if(id % 2 = 0, '+', ''), 5550000000 + id) as value from range(20000)"""
