@@ -81,3 +81,10 @@ def test_indicators_and_their_errors(spark, request, scale):
     assert found.keys() == want.keys()
     for key, row in found.items():
         assert list(row) == [w if w is None else pytest.approx(w, rel=1e-7, abs=1e-7) for w in want[key]], key
+
+
+def test_groups_move_once_per_trait_not_per_combination(spark, sf001, capsys):
+    """What is counted per combination is counted where the groups lie; only the cases found alone move on."""
+    disclosure.disclosure_risk(spark, sf001).explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert moved and not any("combination" in line for line in moved)
